@@ -73,9 +73,8 @@ def ntz_from_epoch_micros(col: Column | str) -> Column:
     Built with interval arithmetic, so no session time zone is involved.
     """
     us = _col(col).cast("long")
-    days = F.floor(us / F.lit(_MICROS_PER_DAY))
-    rem_secs = ((us - days * F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000)).cast(
-        "decimal(18,6)"
-    )
+    days = ((us - F.pmod(us, F.lit(_MICROS_PER_DAY))).cast("decimal(20,0)") / F.lit(_MICROS_PER_DAY)).cast("long")
+    rem_us = (us - days * F.lit(_MICROS_PER_DAY)).cast("decimal(20,0)")
+    rem_secs = (rem_us / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)")
     epoch = F.lit(_EPOCH).cast("timestamp_ntz")
     return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rem_secs)

@@ -117,6 +117,8 @@ def read_nanosecond_parquet(
     exprs = {}
     for c in timestamp_columns:
         if c in raw.columns:
-            micros = F.floor(F.col(c) / F.lit(1000))
-            exprs[c] = ntz_from_epoch_micros(micros)
+            ns = F.col(c).cast("long")
+            # Exact integer floor division; a double division would lose digits.
+            micros = (ns - F.pmod(ns, F.lit(1000))).cast("decimal(20,0)") / F.lit(1000)
+            exprs[c] = ntz_from_epoch_micros(micros.cast("long"))
     return raw.withColumns(exprs)
