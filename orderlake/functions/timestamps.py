@@ -18,8 +18,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space removed before the lenient parse.
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
+# White space characters trimmed from both ends before the lenient parse.
+_EDGE_SPACE = " \t\n\x0B\f\r"
 
 # yyyy-MM-dd, then optionally 'T' or a space and HH:mm[:ss[.f{1,9}]], then an
 # optional zone: Z, +HH, +HHmm, +HH:mm (or with '-').  Group 1 is the
@@ -46,16 +46,23 @@ def parse_iso_timestamp(col: Column | str) -> Column:
     Surrounding white space is trimmed.  A bare date means midnight, a
     fraction is truncated to microseconds and a zone suffix is ignored.
     """
-    trimmed = F.regexp_replace(_col(col), _EDGE_SPACE, "")
+    c = _col(col)
+    trimmed = F.trim(c, F.lit(_EDGE_SPACE))
     local = F.regexp_extract(trimmed, ISO_TIMESTAMP_PATTERN, 1)
     canonical = F.substring(F.translate(local, "T", " "), 1, _MICROS_TEXT_LENGTH)
-    return F.when(local != "", canonical.try_cast("timestamp_ntz"))
+    general = F.when(local != "", canonical.try_cast("timestamp_ntz"))
+    # Most values are exactly yyyy-MM-dd HH:mm:ss; they need no rewriting.
+    return F.when(_is_plain(c), c.try_cast("timestamp_ntz")).otherwise(general)
+
+
+def _is_plain(c: Column) -> Column:
+    return (F.length(c) == 19) & c.rlike(STRICT_TIMESTAMP_PATTERN)
 
 
 def parse_strict_timestamp(col: Column | str) -> Column:
     """Parse only exact ``yyyy-MM-dd HH:mm:ss`` text naming a real instant."""
     c = _col(col)
-    return F.when(c.rlike(STRICT_TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.when(_is_plain(c), c.try_cast("timestamp_ntz"))
 
 
 def is_missing_or_parsed(raw: Column, parsed: Column) -> Column:

@@ -3,14 +3,15 @@
 A single account can hold a large share of all orders, and NULL keys all
 hash to one partition.  A plain sort-merge join then sends that whole group
 to one task.  ``keyed_join`` finds the hottest keys of the left side with a
-map-side-combined count, spreads each hot key's left rows over
+sampled, map-side-combined count, spreads each hot key's left rows over
 ``salt_buckets`` salts, and replicates only the matching right rows once per
 salt.  Cold keys keep salt 0, so the join is still a single shuffle join on
 (key, salt) and its result is exactly that of the plain join.
 
-The hot-key list is cut to ``max_hot_keys`` rows by a top-k before it is
-broadcast, so the broadcast has a fixed size bound.  Keys beyond the cut
-simply take the ordinary path (and AQE's skew-join splitting, when enabled).
+The hot-key list is cut to ``max_hot_keys`` keys by a top-k before it is
+collected, so what reaches the driver and every task has a fixed size bound.
+Keys beyond the cut simply take the ordinary path (and AQE's skew-join
+splitting, when enabled).
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "__salt"
-_HOT = "__hot"
 _RIGHT_KEY = "__right_key"
 
 
@@ -31,14 +31,19 @@ class HotKeyPolicy:
     """How hot keys of a join are found and spread.
 
     ``min_rows``: a left key with at least this many rows is hot.
-    ``max_hot_keys``: at most this many hot keys are salted (the broadcast bound).
+    ``max_hot_keys``: at most this many hot keys are salted; the list is
+    collected to the driver, so this bounds its size.
     ``salt_buckets``: how many tasks share one hot key's rows.
+    ``sample_fraction``: share of left rows counted to find hot keys; a key
+    is taken as hot when its sampled count reaches ``min_rows`` times the
+    fraction.  The choice only affects balance, never the result.
     ``enabled``: False gives the plain shuffle join.
     """
 
     min_rows: int = 1_000_000
     max_hot_keys: int = 1_000
     salt_buckets: int = 64
+    sample_fraction: float = 0.05
     enabled: bool = True
 
 
@@ -49,20 +54,35 @@ def _key_match(left_key: Column, right_key: Column, null_safe: bool) -> Column:
     return left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
 
 
-def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> list:
     """The left side's hot keys, at most ``policy.max_hot_keys`` of them.
 
-    Counting is a partial + final hash aggregate over the key column only;
-    the top-k is planned as ``TakeOrderedAndProject``.
+    A sampled count per key (partial + final hash aggregate over the key
+    column only) followed by a top-k (``TakeOrderedAndProject``); only the
+    top-k keys reach the driver.  This is a Spark action.
     """
-    return (
-        df.groupBy(key)
+    keys = df.select(key)
+    threshold = policy.min_rows
+    if policy.sample_fraction < 1.0:
+        keys = keys.sample(fraction=policy.sample_fraction, seed=17)
+        threshold = max(1, int(policy.min_rows * policy.sample_fraction))
+    top = (
+        keys.groupBy(key)
         .count()
-        .where(F.col("count") >= policy.min_rows)
+        .where(F.col("count") >= threshold)
         .orderBy(F.desc("count"), F.asc_nulls_first(key))
         .limit(policy.max_hot_keys)
-        .select(F.col(key).alias(_RIGHT_KEY), F.lit(True).alias(_HOT))
+        .collect()
     )
+    return [r[0] for r in top]
+
+
+def _is_hot(key: Column, hot: list, null_safe: bool) -> Column:
+    values = [k for k in hot if k is not None]
+    cond = key.isin(*values) if values else F.lit(False)
+    if null_safe and any(k is None for k in hot):
+        cond = cond | key.isNull()
+    return F.coalesce(cond, F.lit(False))
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -84,8 +104,12 @@ def keyed_join(
 
     ``null_safe=True`` makes a NULL key match NULL keys (``<=>``); False is
     plain SQL equality.  Output columns: the left columns in order, then the
-    right columns other than the key; a right column whose name clashes with a
-    left one is renamed with ``suffixes`` (the left one too).
+    right columns other than the key (none for semi and anti joins); a right
+    column whose name clashes with a left one is renamed with ``suffixes``
+    (the left one too).
+
+    With ``policy.enabled`` the hot keys are found first (one small Spark
+    job); when there are none, the plan is the plain shuffle join.
     """
     right_cols = [c for c in right.columns if c != key]
     clashes = set(right_cols) & set(left.columns)
@@ -96,45 +120,32 @@ def keyed_join(
         F.col(key).alias(_RIGHT_KEY),
         *[F.col(c).alias(c + suffixes[1] if c in clashes else c) for c in right_cols],
     )
-    out_right = [c + suffixes[1] if c in clashes else c for c in right_cols]
+    out_right = [] if how in ("left_anti", "left_semi") else [
+        c + suffixes[1] if c in clashes else c for c in right_cols
+    ]
 
-    if not policy.enabled:
-        joined = left_named.join(
-            right_named, _key_match(left_named[key], right_named[_RIGHT_KEY], null_safe), how
-        )
-        return joined.select(*left_named.columns, *([] if how in ("left_anti", "left_semi") else out_right))
+    hot = hot_keys(left, key, policy) if policy.enabled and not left.isStreaming else []
+    if not hot:
+        cond = _key_match(left_named[key], right_named[_RIGHT_KEY], null_safe)
+        return left_named.join(right_named, cond, how).select(*left_named.columns, *out_right)
 
-    hot = F.broadcast(hot_keys(left, key, policy))
     buckets = policy.salt_buckets
-
-    left_tagged = left_named.join(
-        hot, _key_match(left_named[key], hot[_RIGHT_KEY], null_safe), "left"
-    )
-    left_salted = left_tagged.select(
-        *left_named.columns,
-        F.when(F.col(_HOT), F.pmod(_row_hash(left_named), F.lit(buckets)))
+    left_salted = left_named.withColumn(
+        _SALT,
+        F.when(_is_hot(F.col(key), hot, null_safe), F.pmod(_row_hash(left_named), F.lit(buckets)))
         .otherwise(F.lit(0))
-        .cast("int")
-        .alias(_SALT),
-    )
-
-    hot_r = hot.select(F.col(_RIGHT_KEY).alias("__hk"), F.col(_HOT))
-    right_tagged = right_named.join(
-        hot_r, _key_match(right_named[_RIGHT_KEY], hot_r["__hk"], null_safe), "left"
+        .cast("int"),
     )
-    right_salted = right_tagged.select(
-        *right_named.columns,
+    right_salted = right_named.withColumn(
+        _SALT + "_r",
         F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ).alias(_SALT + "_r"),
+            F.when(
+                _is_hot(F.col(_RIGHT_KEY), hot, null_safe),
+                F.sequence(F.lit(0), F.lit(buckets - 1)),
+            ).otherwise(F.array(F.lit(0)))
+        ),
     )
-
     cond = _key_match(left_salted[key], right_salted[_RIGHT_KEY], null_safe) & (
         left_salted[_SALT] == right_salted[_SALT + "_r"]
     )
-    joined = left_salted.join(right_salted, cond, how)
-    if how in ("left_anti", "left_semi"):
-        return joined.select(*left_named.columns)
-    return joined.select(*left_named.columns, *out_right)
+    return left_salted.join(right_salted, cond, how).select(*left_named.columns, *out_right)

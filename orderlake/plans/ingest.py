@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +82,13 @@ def ingest_dataset(
     count is logged.
     """
     columns = output_columns(spark, files, dataset, extra_columns)
-    rows, bad = parse_landed(files, dataset, columns)
-    n = replace_parquet(spark, rows, table_path, label=f"ingest {dataset}")
-    q = replace_parquet(spark, bad, quarantine_path, label=f"quarantine {dataset}")
+    records = csv_records(landed_files(files, dataset)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, bad = bind_by_header(records, columns), malformed_records(records)
+        n = replace_parquet(spark, rows, table_path, label=f"ingest {dataset}")
+        q = replace_parquet(spark, bad, quarantine_path, label=f"quarantine {dataset}")
+    finally:
+        records.unpersist()
     if q:
         log.warning("ingest %s: %d records with too many fields quarantined", dataset, q)
     log.info("ingest %s: %d rows", dataset, n)

@@ -61,6 +61,19 @@ def _newlines(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread files over the cluster's cores when the table has fewer partitions.
+
+    A landing table stored as a few row groups would otherwise be parsed by
+    a few tasks.  Large landing tables already have more partitions than
+    cores and are left as they are (no shuffle).
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def _split_files(files: DataFrame, content: str) -> DataFrame:
     """Per file: its other columns, ``header`` fields and raw ``__records``."""
     matches = F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)
@@ -105,7 +118,7 @@ def csv_records(files: DataFrame, content: str = "content") -> DataFrame:
     blank yields no rows.
     """
     others = [c for c in files.columns if c != content]
-    per_file = _split_files(files, content)
+    per_file = _split_files(files if files.isStreaming else spread_files(files), content)
     exploded = per_file.select(*others, "header", F.explode("__records").alias("__r"))
     return exploded.select(
         *others,
@@ -140,5 +153,14 @@ def malformed_records(records: DataFrame, file_name: str = "file_name") -> DataF
 
 
 def header_names(files: DataFrame, content: str = "content") -> DataFrame:
-    """Distinct header names over all files (one small aggregation)."""
-    return _split_files(files, content).select(F.explode("header").alias("name")).distinct()
+    """Distinct header names over all files (one small aggregation).
+
+    Only each file's first record is matched, not the whole content.
+    """
+    first = F.regexp_extract(F.col(content), r"^(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1)
+    header = _split_fields(F.regexp_replace(first, r"\r?\n\z", ""))
+    return (
+        files.select(F.explode(header).alias("name"))
+        .where(F.length("name") > 0)
+        .distinct()
+    )
