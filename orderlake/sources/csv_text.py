@@ -100,7 +100,7 @@ def _split_files(files: DataFrame, content: str) -> DataFrame:
     others = [c for c in files.columns if c != content]
     per_file = files.select(
         *others,
-        F.element_at(records, 1)["text"].alias("__header_text"),
+        F.try_element_at(records, F.lit(1))["text"].alias("__header_text"),
         F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("__records"),
     ).where(F.col("__header_text").isNotNull())
     return per_file.select(
