@@ -248,3 +248,16 @@ def landed_files_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.report
 
 
+
+
+# Punctuality and volume ------------------------------------------------------
+
+
+def delivery_delay_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered, late and total days late per customer state of the warehouse rows."""
+    return rpt.delivery_delay_by_state(_warehouse_table(spark, tables_dir, "delivery_delay_by_state"))
+
+
+def monthly_orders_per_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cleaned orders per purchase month and status."""
+    return rpt.monthly_orders_by_status(_orders(spark, tables_dir))

@@ -194,3 +194,24 @@ c AS ({_clean_customers_cte()})
 SELECT c.customer_state, count(c.customer_unique_id) AS unique_customer_count
 FROM upserted u LEFT JOIN c ON u.customer_id IS NOT DISTINCT FROM c.customer_id
 GROUP BY c.customer_state"""
+
+DELIVERY_DELAY_BY_STATE_SQL = f"""
+WITH {_ENRICHED_CTE},
+d AS (
+  SELECT customer_state,
+         order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL AS both_known,
+         date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                   CAST(order_delivered_customer_date AS DATE)) AS days
+  FROM merged
+)
+SELECT customer_state,
+       count(CASE WHEN both_known THEN 1 END) AS delivered_orders,
+       count(CASE WHEN both_known AND days > 0 THEN 1 END) AS late_orders,
+       CAST(coalesce(sum(CASE WHEN both_known AND days > 0 THEN days END), 0) AS BIGINT) AS days_late
+FROM d GROUP BY customer_state"""
+
+MONTHLY_ORDERS_BY_STATUS_SQL = f"""
+WITH o AS ({_clean_orders_cte()})
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+       order_status, count(DISTINCT order_id) AS orders
+FROM o GROUP BY 1, 2"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators.aggregates import (
     approx_count_distinct_by_group,
@@ -75,3 +76,40 @@ def publish_state_report(
     for row in report.limit(preview).collect():
         log.info("state report: %s %d", row[STATE], row[MEASURE])
     return report
+
+
+def delivery_delay_by_state(warehouse: DataFrame) -> DataFrame:
+    """Delivery punctuality per customer state (NULL included).
+
+    ``delivered_orders``: rows with both a delivery date and a promised date;
+    ``late_orders``: those delivered on a later calendar day than promised;
+    ``days_late``: the sum of whole days late over the late rows.  All three
+    are exact integer counts, so the average delay is ``days_late /
+    late_orders``.  One hash aggregate with map-side partial sums.
+    """
+    delivered = F.col("order_delivered_customer_date")
+    promised = F.col("order_estimated_delivery_date")
+    both = delivered.isNotNull() & promised.isNotNull()
+    days = F.datediff(F.to_date(delivered), F.to_date(promised))
+    late = both & (days > 0)
+    return warehouse.groupBy(STATE).agg(
+        F.count(F.when(both, F.lit(1))).alias("delivered_orders"),
+        F.count(F.when(late, F.lit(1))).alias("late_orders"),
+        F.coalesce(F.sum(F.when(late, days)), F.lit(0)).cast("bigint").alias("days_late"),
+    )
+
+
+def monthly_orders_by_status(orders: DataFrame) -> DataFrame:
+    """Distinct orders per purchase month and cleaned status.
+
+    ``purchase_month`` is the first day of the purchase month (NULL when the
+    purchase time is missing or unparsable).  The distinct count is planned
+    with its first shuffle keyed by (month, status, order id), so a busy
+    month is spread over many tasks.
+    """
+    month = F.trunc(F.to_date(F.col("order_purchase_timestamp")), "month")
+    return (
+        orders.select(month.alias("purchase_month"), "order_status", "order_id")
+        .groupBy("purchase_month", "order_status")
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )

@@ -28,6 +28,8 @@ CASES = [
     (q.stage_counts, s.STAGE_ROW_COUNTS_SQL),
     (q.orders_with_extracts, s.ORDERS_WITH_EXTRACTS_SQL),
     (q.state_report_with_extracts, s.STATE_REPORT_WITH_EXTRACTS_SQL),
+    (q.delivery_delay_per_state, s.DELIVERY_DELAY_BY_STATE_SQL),
+    (q.monthly_orders_per_status, s.MONTHLY_ORDERS_BY_STATUS_SQL),
 ]
 
 
