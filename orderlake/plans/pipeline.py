@@ -10,6 +10,7 @@ is ever overwritten.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,16 @@ def build_warehouse(
     work = work_dir.rstrip("/")
     result = PipelineResult(warehouse=warehouse)
     rows = result.stage_rows
-    rows["customers"] = replace_parquet(
-        spark, clean_customers(raw_customers), f"{work}/clean/customers", "clean customers"
-    )
-    rows["orders"] = replace_parquet(
-        spark, clean_orders(raw_orders), f"{work}/clean/orders", "clean orders"
-    )
+    # The two cleaning stages are independent: submit them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(
+            replace_parquet, spark, clean_customers(raw_customers),
+            f"{work}/clean/customers", "clean customers",
+        )
+        orders = pool.submit(
+            replace_parquet, spark, clean_orders(raw_orders), f"{work}/clean/orders", "clean orders"
+        )
+        rows["customers"], rows["orders"] = customers.result(), orders.result()
     merged = enrich_orders(
         spark.read.parquet(f"{work}/clean/orders"),
         spark.read.parquet(f"{work}/clean/customers"),
@@ -87,11 +92,15 @@ def orders_etl_run(
     report file is kept.
     """
     work = work_dir.rstrip("/")
-    ingested = {}
-    for dataset in ("customers", "orders"):
-        ingested[dataset] = ingest_dataset(
-            spark, files, dataset, f"{work}/raw/{dataset}", f"{work}/quarantine/{dataset}"
-        )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = {
+            dataset: pool.submit(
+                ingest_dataset, spark, files, dataset,
+                f"{work}/raw/{dataset}", f"{work}/quarantine/{dataset}",
+            )
+            for dataset in ("customers", "orders")
+        }
+        ingested = {dataset: f.result() for dataset, f in futures.items()}
     result = build_warehouse(
         spark,
         spark.read.parquet(ingested["customers"].table_path),
