@@ -1,4 +1,4 @@
-"""A plain-Python restatement of the job's rules, used as a reference.
+"""A plain-Python restatement of the job's rules, used as a brute-force check.
 
 It parses CSV with the standard ``csv`` module and applies the cleaning,
 join and report rules row by row.  It is slow and only meant for small

@@ -1,4 +1,4 @@
-"""CSV text parsing against Python's csv module as a brute-force reference."""
+"""CSV text parsing against Python's csv module as a brute-force check."""
 
 import csv
 import io

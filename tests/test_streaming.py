@@ -27,7 +27,7 @@ CUSTOMER_COLS = (
     "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
     "customer_city string, customer_state string"
 )
-ROUNDS = [
+ARRIVALS = [
     [
         ("o1", "c1", "DELIVERED", "2022-01-01 10:00:00", "", None, None, "2022-01-09"),
         ("o2", "c2", "created", "2022-01-02T10:00:00Z", "bad", None, None, None),
@@ -46,7 +46,7 @@ def rows(df):
 
 
 def feed(spark, folder, n, data, schema):
-    spark.createDataFrame(data, schema).coalesce(1).write.parquet(os.path.join(folder, f"round={n}"))
+    spark.createDataFrame(data, schema).coalesce(1).write.parquet(os.path.join(folder, f"slice={n}"))
 
 
 def source(spark, folder, schema):
@@ -58,10 +58,10 @@ def source(spark, folder, schema):
     )
 
 
-def run_rounds(spark, scratch, rounds, schema, start):
+def run_arrivals(spark, scratch, arrivals, schema, start):
     src, ck = os.path.join(scratch, "src"), os.path.join(scratch, "ck")
     snapshots = []
-    for n, data in enumerate(rounds):
+    for n, data in enumerate(arrivals):
         feed(spark, src, n, data, schema)
         q = start(source(spark, src, schema), ck)
         q.awaitTermination()
@@ -71,12 +71,12 @@ def run_rounds(spark, scratch, rounds, schema, start):
 
 
 def all_orders(spark):
-    return spark.createDataFrame([r for rnd in ROUNDS for r in rnd], ORDER_COLS)
+    return spark.createDataFrame([r for part in ARRIVALS for r in part], ORDER_COLS)
 
 
 def test_clean_stream_equals_batch(spark, scratch):
     sink = os.path.join(scratch, "clean")
-    run_rounds(spark, scratch, ROUNDS, ORDER_COLS,
+    run_arrivals(spark, scratch, ARRIVALS, ORDER_COLS,
                lambda s, ck: jobs.start_clean_orders_stream(s, sink, ck))
     assert rows(spark.read.parquet(sink)) == rows(clean_orders(all_orders(spark)))
 
@@ -84,7 +84,7 @@ def test_clean_stream_equals_batch(spark, scratch):
 def test_enrich_stream_equals_batch(spark, scratch):
     sink = os.path.join(scratch, "merged")
     customers = clean_customers(spark.createDataFrame(CUSTOMERS, CUSTOMER_COLS))
-    run_rounds(spark, scratch, ROUNDS, ORDER_COLS,
+    run_arrivals(spark, scratch, ARRIVALS, ORDER_COLS,
                lambda s, ck: jobs.start_enrich_orders_stream(s, customers, sink, ck))
     expected = enrich_orders(clean_orders(all_orders(spark)), customers)
     assert rows(jobs.read_batches(spark, sink)) == rows(expected)
@@ -96,7 +96,7 @@ def test_running_counts_never_decrease_and_end_at_batch(spark, scratch):
         sink = os.path.join(scratch, f"counts_{distinct}")
         src, ck = os.path.join(scratch, f"src_{distinct}"), os.path.join(scratch, f"ck_{distinct}")
         previous = {}
-        for n, data in enumerate(ROUNDS):
+        for n, data in enumerate(ARRIVALS):
             feed(spark, src, n, data, ORDER_COLS)
             q = jobs.start_state_counts_stream(
                 source(spark, src, ORDER_COLS), customers, sink, ck, distinct=distinct
@@ -111,7 +111,7 @@ def test_running_counts_never_decrease_and_end_at_batch(spark, scratch):
 
 def test_upsert_stream_keeps_newest_despite_late_and_repeated_rows(spark, scratch):
     cols = ORDER_COLS + ", extracted_at timestamp_ntz, source_file string"
-    base = [r for r in ROUNDS[0]]
+    base = [r for r in ARRIVALS[0]]
     u = lambda status, day, f: ("o1", "c1", status, "2022-01-01 10:00:00", None, None, None, None, T(2022, 1, day), f)
     batches = [
         [u("approved", 2, "e_1.csv"), u("delivered", 8, "e_3.csv")],
@@ -119,7 +119,7 @@ def test_upsert_stream_keeps_newest_despite_late_and_repeated_rows(spark, scratc
         [u("approved", 2, "e_1.csv"), ("o7", "c2", "created", "2022-02-01", None, None, None, None, T(2022, 2, 2), "e_4.csv")],
     ]
     changes = os.path.join(scratch, "changes")
-    run_rounds(spark, scratch, batches, cols,
+    run_arrivals(spark, scratch, batches, cols,
                lambda s, ck: jobs.start_upsert_stream(s, changes, ck))
     orders = clean_orders(spark.createDataFrame(base, ORDER_COLS))
     got = jobs.current_orders(spark, orders, changes)
@@ -135,7 +135,7 @@ def test_ingest_stream_handles_each_file_once(spark, scratch):
     f2 = ("landing/customers/b.csv", "customers", header + "\nc2,u2,1,y,rj,extra\nc3,u3,2,z\n", T(2024, 1, 2))
     f3 = ("landing/orders/o.csv", "orders", "order_id,customer_id\no1,c1\n", T(2024, 1, 3))
     table, quarantine = os.path.join(scratch, "raw"), os.path.join(scratch, "q")
-    run_rounds(
+    run_arrivals(
         spark, scratch, [[f1], [f2, f3], [f1]], schema,
         lambda s, ck: jobs.start_ingest_stream(s, "customers", table, quarantine, ck),
     )
