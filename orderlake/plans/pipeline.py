@@ -49,6 +49,8 @@ def build_warehouse(
 
     Stage counts: ``customers`` and ``orders`` (input rows; cleaning keeps
     every row), ``merged`` and ``loaded``.  Each is logged as its stage ends.
+    A Parquet warehouse receives the merged rows directly; a JDBC warehouse
+    is loaded from the merged Parquet table under ``work_dir``.
     """
     work = work_dir.rstrip("/")
     result = PipelineResult(warehouse=warehouse)
@@ -69,8 +71,15 @@ def build_warehouse(
         null_safe=null_safe,
         policy=policy,
     )
-    rows["merged"] = replace_parquet(spark, merged, f"{work}/merged", "merge")
-    rows["loaded"] = load_warehouse(spark.read.parquet(f"{work}/merged"), warehouse)
+    if isinstance(warehouse, ParquetTable):
+        # The merged table is written once, straight into the warehouse
+        # location (drop and recreate); the load is checked by counting the
+        # stored table, which Parquet answers from file footers.
+        rows["merged"] = replace_parquet(spark, merged, warehouse.path, "merge into warehouse")
+        rows["loaded"] = spark.read.parquet(warehouse.path).count()
+    else:
+        rows["merged"] = replace_parquet(spark, merged, f"{work}/merged", "merge")
+        rows["loaded"] = load_warehouse(spark.read.parquet(f"{work}/merged"), warehouse)
     for stage, n in rows.items():
         log.info("stage %s: %d rows", stage, n)
     return result
