@@ -15,6 +15,7 @@ def enrich_orders(
     customers: DataFrame,
     null_safe: bool = True,
     policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
+    split_nulls: bool = False,
 ) -> DataFrame:
     """Left-join cleaned orders to cleaned customers on ``customer_id``.
 
@@ -25,9 +26,12 @@ def enrich_orders(
     NULL keys never match, which suits data with many NULL keys.
 
     Columns: the order columns in order, then the customer columns other
-    than the key.
+    than the key.  ``split_nulls`` joins NULL account ids separately so a
+    customer table stored bucketed on ``customer_id`` is joined without
+    being shuffled (see :func:`orderlake.operators.joins.keyed_join`).
     """
-    return keyed_join(orders, customers, JOIN_KEY, "left", null_safe=null_safe, policy=policy)
+    return keyed_join(orders, customers, JOIN_KEY, "left", null_safe=null_safe,
+                      policy=policy, split_nulls=split_nulls)
 
 
 def orphan_orders(

@@ -99,9 +99,16 @@ def keyed_join(
     null_safe: bool = True,
     policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    split_nulls: bool = False,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on ``key`` with hot keys spread by salting.
 
+    ``split_nulls`` (with ``null_safe``) joins non-NULL keys with plain
+    equality and NULL keys in a second, separate join, then unions the two.
+    Plain equality on the bare key column lets Spark use a right side that
+    is stored bucketed on ``key`` without shuffling it, which matters when
+    the same large table is joined again for every streaming micro-batch.
+
     ``null_safe=True`` makes a NULL key match NULL keys (``<=>``); False is
     plain SQL equality.  Output columns: the left columns in order, then the
     right columns other than the key (none for semi and anti joins); a right
@@ -111,6 +118,12 @@ def keyed_join(
     With ``policy.enabled`` the hot keys are found first (one small Spark
     job); when there are none, the plan is the plain shuffle join.
     """
+    if null_safe and split_nulls:
+        known = keyed_join(left.where(F.col(key).isNotNull()), right, key, how,
+                           null_safe=False, policy=policy, suffixes=suffixes)
+        unknown = keyed_join(left.where(F.col(key).isNull()), right.where(F.col(key).isNull()),
+                             key, how, null_safe=True, policy=policy, suffixes=suffixes)
+        return known.unionByName(unknown)
     right_cols = [c for c in right.columns if c != key]
     clashes = set(right_cols) & set(left.columns)
     left_named = left.select(

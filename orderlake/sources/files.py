@@ -122,3 +122,22 @@ def read_nanosecond_parquet(
             micros = (ns - F.pmod(ns, F.lit(1000))).cast("decimal(20,0)") / F.lit(1000)
             exprs[c] = ntz_from_epoch_micros(micros.cast("long"))
     return raw.withColumns(exprs)
+
+
+def store_bucketed(
+    spark: SparkSession, df: DataFrame, table: str, path: str, key: str, buckets: int
+) -> DataFrame:
+    """Store ``df`` as catalog table ``table`` at ``path``, bucketed and sorted on ``key``.
+
+    Joins on the bare ``key`` column then read the table without shuffling
+    it; only the other side is shuffled into the same ``buckets``.  Returns
+    the stored table.
+    """
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return spark.table(table)

@@ -101,12 +101,19 @@ def start_enrich_orders_stream(
 
     Each micro-batch runs the batch join with hot-key salting, so an account
     that dominates a batch is still spread over many tasks.  An order
-    without a customer is written once with NULL customer columns.
+    without a customer is written once with NULL customer columns.  Pass
+    ``customers`` stored bucketed on ``customer_id`` (see
+    :func:`orderlake.sources.files.store_bucketed`) so that each micro-batch
+    shuffles only its own rows, not the customer table.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = enrich_orders(clean_orders(batch), customers, policy=policy)
-        merged.write.mode("overwrite").parquet(batch_dir(sink_path, batch_id))
+        cleaned = clean_orders(batch).persist()
+        try:
+            merged = enrich_orders(cleaned, customers, policy=policy, split_nulls=True)
+            merged.write.mode("overwrite").parquet(batch_dir(sink_path, batch_id))
+        finally:
+            cleaned.unpersist()
 
     return _start(orders.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
@@ -126,9 +133,12 @@ def start_state_counts_stream(
     deduplication on (state, person) before the count.  The running
     aggregate is kept in the state store (one row per state); each batch
     appends the states it changed, and :func:`latest_counts` reads the
-    newest value of every state.
+    newest value of every state.  As in :func:`start_enrich_orders_stream`,
+    a bucketed ``customers`` table is joined without being shuffled.
     """
-    merged = enrich_orders(clean_orders(orders), customers, policy=HotKeyPolicy(enabled=False))
+    merged = enrich_orders(
+        clean_orders(orders), customers, policy=HotKeyPolicy(enabled=False), split_nulls=True
+    )
     rows = merged.select(STATE, PERSON)
     if distinct:
         rows = rows.dropDuplicates([STATE, PERSON])
