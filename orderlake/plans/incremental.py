@@ -3,6 +3,7 @@
 State lives under ``state_dir``:
 
 * ``raw/<dataset>/batch=<id>`` -- parsed records of each run's new files;
+* ``clean/<dataset>/batch=<id>`` -- the same records cleaned;
 * ``quarantine/<dataset>/batch=<id>`` -- their malformed records;
 * ``ledger/batch=<id>`` -- the names of the files a run handled.
 
@@ -12,10 +13,10 @@ ledger write is the commit.  Raw batches without ledger entries (left by a
 run that stopped) are ignored, and their files are parsed again by the next
 run, so a stop at any point neither loses nor repeats a file.
 
-The warehouse is then rebuilt from all committed raw batches, because a
+The warehouse is then rebuilt from all committed cleaned batches, because a
 customer record can arrive after its orders and must end up attached to
-them.  Parsing, the expensive step, is incremental; the join is a full
-rebuild of the cleaned tables.
+them.  Parsing and cleaning, the per-record work, happen once per file;
+the join is redone over the cleaned tables.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
 from orderlake.plans.ingest import DATASET_COLUMNS, parse_landed
-from orderlake.plans.pipeline import PipelineResult, build_warehouse
+from orderlake.operators.cleaning import clean_customers, clean_orders
+from orderlake.plans.pipeline import PipelineResult, merge_and_load
 from orderlake.plans.report import publish_state_report
 from orderlake.sources.files import path_exists, write_parquet
 from orderlake.sources.warehouse import ParquetTable, read_warehouse
@@ -36,6 +38,7 @@ from orderlake.sources.warehouse import ParquetTable, read_warehouse
 log = logging.getLogger("orderlake")
 
 BATCH = "batch"
+CLEANERS = {"customers": clean_customers, "orders": clean_orders}
 
 
 def _ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -52,10 +55,12 @@ def new_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> DataFra
     return files.join(ledger.select("file_name"), "file_name", "left_anti")
 
 
-def committed(spark: SparkSession, state_dir: str, dataset: str) -> DataFrame | None:
-    """Raw records of ``dataset`` from committed batches only."""
+def committed(
+    spark: SparkSession, state_dir: str, dataset: str, stage: str = "clean"
+) -> DataFrame | None:
+    """Records of ``dataset`` (``raw`` or ``clean``) from committed batches only."""
     ledger = _ledger(spark, state_dir)
-    path = f"{state_dir}/raw/{dataset}"
+    path = f"{state_dir}/{stage}/{dataset}"
     if ledger is None or not path_exists(spark, path):
         return None
     batches = ledger.select(BATCH).distinct()
@@ -82,8 +87,14 @@ def incremental_run(
     try:
         for dataset, base_cols in DATASET_COLUMNS.items():
             rows, bad = parse_landed(fresh, dataset, list(base_cols) + ["export_note"])
-            write_parquet(rows, f"{state}/raw/{dataset}/{BATCH}={batch_id}", f"ingest {dataset}")
+            raw_path = f"{state}/raw/{dataset}/{BATCH}={batch_id}"
+            write_parquet(rows, raw_path, f"ingest {dataset}")
             write_parquet(bad, f"{state}/quarantine/{dataset}/{BATCH}={batch_id}", "quarantine")
+            write_parquet(
+                CLEANERS[dataset](spark.read.parquet(raw_path)),
+                f"{state}/clean/{dataset}/{BATCH}={batch_id}",
+                f"clean {dataset}",
+            )
         handled = fresh.select("file_name", F.lit(batch_id).alias(BATCH))
         n_files = write_parquet(handled, f"{state}/ledger/{BATCH}={batch_id}", "ledger")
     finally:
@@ -92,7 +103,9 @@ def incremental_run(
 
     customers = committed(spark, state, "customers")
     orders = committed(spark, state, "orders")
-    result = build_warehouse(spark, customers, orders, f"{state}/work", warehouse, policy=policy)
+    result = merge_and_load(spark, customers, orders, f"{state}/work", warehouse, policy=policy)
+    result.stage_rows = {"customers": customers.count(), "orders": orders.count(),
+                         **result.stage_rows}
     result.report = publish_state_report(read_warehouse(spark, warehouse), report_path)
     result.report_path = report_path
     return result

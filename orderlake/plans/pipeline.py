@@ -53,8 +53,7 @@ def build_warehouse(
     is loaded from the merged Parquet table under ``work_dir``.
     """
     work = work_dir.rstrip("/")
-    result = PipelineResult(warehouse=warehouse)
-    rows = result.stage_rows
+    rows: dict[str, int] = {}
     # The two cleaning stages are independent: submit them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         customers = pool.submit(
@@ -65,12 +64,36 @@ def build_warehouse(
             replace_parquet, spark, clean_orders(raw_orders), f"{work}/clean/orders", "clean orders"
         )
         rows["customers"], rows["orders"] = customers.result(), orders.result()
-    merged = enrich_orders(
-        spark.read.parquet(f"{work}/clean/orders"),
+    result = merge_and_load(
+        spark,
         spark.read.parquet(f"{work}/clean/customers"),
-        null_safe=null_safe,
+        spark.read.parquet(f"{work}/clean/orders"),
+        work,
+        warehouse,
         policy=policy,
+        null_safe=null_safe,
     )
+    result.stage_rows = {**rows, **result.stage_rows}
+    return result
+
+
+def merge_and_load(
+    spark: SparkSession,
+    customers: DataFrame,
+    orders: DataFrame,
+    work_dir: str,
+    warehouse: ParquetTable | JdbcTable,
+    policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
+    null_safe: bool = True,
+) -> PipelineResult:
+    """Left-join cleaned orders to cleaned customers and replace the warehouse.
+
+    Stage counts ``merged`` and ``loaded`` are logged as each stage ends.
+    """
+    work = work_dir.rstrip("/")
+    result = PipelineResult(warehouse=warehouse)
+    rows = result.stage_rows
+    merged = enrich_orders(orders, customers, null_safe=null_safe, policy=policy)
     if isinstance(warehouse, ParquetTable):
         # The merged table is written once, straight into the warehouse
         # location (drop and recreate); the load is checked by counting the
