@@ -93,3 +93,21 @@ def ingest_dataset(
         log.warning("ingest %s: %d records with too many fields quarantined", dataset, q)
     log.info("ingest %s: %d rows", dataset, n)
     return IngestResult(n, q, table_path, quarantine_path)
+
+
+def ingest_csv_files(
+    spark: SparkSession,
+    path: str,
+    dataset: str,
+    table_path: str,
+    quarantine_path: str,
+    extra_columns: Sequence[str] | None = None,
+) -> IngestResult:
+    """Parse the CSV export files under ``path`` into a raw Parquet table.
+
+    The same as :func:`ingest_dataset` for files on disk or object storage.
+    """
+    from orderlake.sources.csv_files import read_csv_files
+
+    files = read_csv_files(spark, path, dataset)
+    return ingest_dataset(spark, files, dataset, table_path, quarantine_path, extra_columns)

@@ -86,3 +86,19 @@ def test_landing_files_match_python_csv(spark, data_dir):
         for r in csv_records(files.select("file_name", "content")).collect()
     )
     assert got == brute_force(contents)
+
+
+def test_files_on_disk_match_python_csv(spark, scratch):
+    import os
+
+    from orderlake.sources.csv_files import read_csv_files
+
+    for name, content in FILES.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    files = read_csv_files(spark, scratch, "customers")
+    got = sorted(
+        (os.path.basename(r.file_name), r.line_number, tuple(r.header), tuple(r.fields))
+        for r in csv_records(files.select("file_name", "content")).collect()
+    )
+    assert got == brute_force(FILES)
