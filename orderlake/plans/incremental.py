@@ -5,18 +5,31 @@ State lives under ``state_dir``:
 * ``raw/<dataset>/batch=<id>`` -- parsed records of each run's new files;
 * ``clean/<dataset>/batch=<id>`` -- the same records cleaned;
 * ``quarantine/<dataset>/batch=<id>`` -- their malformed records;
-* ``ledger/batch=<id>`` -- the names of the files a run handled.
-
-A run parses only files whose names are not in the ledger, writes their
-records under a fresh batch id and then writes the ledger entries; the
-ledger write is the commit.  Raw batches without ledger entries (left by a
-run that stopped) are ignored, and their files are parsed again by the next
-run, so a stop at any point neither loses nor repeats a file.
-
-The warehouse is then rebuilt from all committed cleaned batches, because a
-customer record can arrive after its orders and must end up attached to
-them.  Parsing and cleaning, the per-record work, happen once per file;
-the join is redone over the cleaned tables.
+* ``ledger/batch=<id>`` -- the names of the files a run handled;
+* ``warehouse/version=<n>`` -- successive versions of the merged table;
+* ``versions/version=<n>`` -- the batch ids each version includes.
+
+A run parses and cleans only files whose names are not in the ledger,
+writes their records under a fresh batch id and then writes the ledger
+entries; the ledger write is the commit.  Batches without ledger entries
+(left by a run that stopped) are ignored, and their files are handled again
+by the next run, so a stop at any point neither loses nor repeats a file.
+
+The merged table is then brought up to date from the newest complete
+version rather than rebuilt.  With ``K`` the account ids of the customer
+records committed since that version:
+
+* rows of the previous version whose account is not in ``K`` are kept as
+  they are (their matches cannot have changed);
+* earlier orders whose account is in ``K`` are joined again with all
+  customers, so a customer arriving after its orders is attached to them;
+* new orders are joined with all customers.
+
+``K`` is counted first and broadcast only when it holds at most
+``max_broadcast_keys`` ids; above that the same joins run as shuffle joins.
+Either way the large previous version and the earlier orders are read but
+not shuffled when ``K`` is small.  The version is written, its batch list
+is recorded (the commit of the version), and the warehouse is published.
 """
 
 from __future__ import annotations
@@ -30,10 +43,11 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
 from orderlake.plans.ingest import DATASET_COLUMNS, parse_landed
 from orderlake.operators.cleaning import clean_customers, clean_orders
-from orderlake.plans.pipeline import PipelineResult, merge_and_load
+from orderlake.operators.enrich import JOIN_KEY, enrich_orders
+from orderlake.plans.pipeline import PipelineResult
 from orderlake.plans.report import publish_state_report
-from orderlake.sources.files import path_exists, write_parquet
-from orderlake.sources.warehouse import ParquetTable, read_warehouse
+from orderlake.sources.files import path_exists, replace_parquet, write_parquet
+from orderlake.sources.warehouse import ParquetTable
 
 log = logging.getLogger("orderlake")
 
@@ -67,18 +81,12 @@ def committed(
     return spark.read.parquet(path).join(batches, BATCH, "left_semi").drop(BATCH)
 
 
-def incremental_run(
-    spark: SparkSession,
-    landed: DataFrame,
-    state_dir: str,
-    warehouse: ParquetTable,
-    report_path: str,
-    policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
-) -> PipelineResult:
-    """Handle the files of ``landed`` not handled before; rebuild outputs.
+def ingest_new_files(
+    spark: SparkSession, landed: DataFrame, state_dir: str
+) -> tuple[str, int]:
+    """Parse, clean and commit the landed files the ledger does not hold.
 
-    ``landed`` is the landing table as far as it has arrived (``file_name``,
-    ``dataset``, ``content``).  Returns the stage counts and the report.
+    Returns the batch id and the number of files committed under it.
     """
     state = state_dir.rstrip("/")
     batch_id = uuid.uuid4().hex
@@ -99,13 +107,113 @@ def incremental_run(
         n_files = write_parquet(handled, f"{state}/ledger/{BATCH}={batch_id}", "ledger")
     finally:
         fresh.unpersist()
-    log.info("incremental run %s: %d new files", batch_id, n_files)
-
-    customers = committed(spark, state, "customers")
-    orders = committed(spark, state, "orders")
-    result = merge_and_load(spark, customers, orders, f"{state}/work", warehouse, policy=policy)
-    result.stage_rows = {"customers": customers.count(), "orders": orders.count(),
-                         **result.stage_rows}
-    result.report = publish_state_report(read_warehouse(spark, warehouse), report_path)
+    log.info("incremental batch %s: %d new files", batch_id, n_files)
+    return batch_id, n_files
+
+
+def _in_batches(spark: SparkSession, state: str, dataset: str, batches: DataFrame) -> DataFrame:
+    return (
+        spark.read.parquet(f"{state}/clean/{dataset}")
+        .join(F.broadcast(batches), BATCH, "left_semi")
+        .drop(BATCH)
+    )
+
+
+def _latest_version(spark: SparkSession, state: str) -> tuple[int, DataFrame] | None:
+    path = f"{state}/versions"
+    if not path_exists(spark, path):
+        return None
+    manifest = spark.read.parquet(path)
+    n = manifest.agg(F.max("version")).first()[0]
+    if n is None:
+        return None
+    return int(n), manifest.where(F.col("version") == n).where(F.col(BATCH).isNotNull()).select(BATCH)
+
+
+def update_warehouse(
+    spark: SparkSession,
+    state_dir: str,
+    policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
+    max_broadcast_keys: int = 5_000_000,
+) -> tuple[str, dict[str, int]]:
+    """Bring the merged table up to date with every committed batch.
+
+    Returns the folder of the new version and the stage row counts.  The
+    batch lists are small (one row per run), so they are broadcast.
+    """
+    state = state_dir.rstrip("/")
+    ledger = _ledger(spark, state)
+    if ledger is None:
+        raise ValueError(f"nothing has been committed under {state}")
+    all_batches = ledger.select(BATCH).distinct()
+    customers = _in_batches(spark, state, "customers", all_batches)
+    orders = _in_batches(spark, state, "orders", all_batches)
+    latest = _latest_version(spark, state)
+    if latest is None:
+        merged = enrich_orders(orders, customers, policy=policy)
+        version = 1
+    else:
+        previous, seen = latest
+        fresh = all_batches.join(F.broadcast(seen), BATCH, "left_anti")
+        new_customers = _in_batches(spark, state, "customers", fresh)
+        new_orders = _in_batches(spark, state, "orders", fresh)
+        keys = new_customers.select(F.col(JOIN_KEY).alias("__k")).distinct()
+        n_keys = keys.count()
+        if n_keys <= max_broadcast_keys:
+            keys = F.broadcast(keys)
+        log.info("incremental update: %d changed account ids", n_keys)
+        old = spark.read.parquet(f"{state}/warehouse/version={previous}")
+        kept = old.join(keys, old[JOIN_KEY].eqNullSafe(keys["__k"]), "left_anti")
+        old_orders = _in_batches(spark, state, "orders", seen)
+        redo_orders = old_orders.join(
+            keys, old_orders[JOIN_KEY].eqNullSafe(keys["__k"]), "left_semi"
+        ).unionByName(new_orders)
+        merged = kept.unionByName(enrich_orders(redo_orders, customers, policy=policy))
+        version = previous + 1
+    path = f"{state}/warehouse/version={version}"
+    rows = {"customers": customers.count(), "orders": orders.count()}
+    rows["merged"] = write_parquet(merged, path, "merged version")
+    manifest = all_batches.select(F.col(BATCH)).unionByName(
+        spark.createDataFrame([(None,)], f"{BATCH} string")
+    )
+    write_parquet(manifest, f"{state}/versions/version={version}", "version manifest")
+    return path, rows
+
+
+def incremental_run(
+    spark: SparkSession,
+    landed: DataFrame,
+    state_dir: str,
+    warehouse: ParquetTable | str,
+    report_path: str,
+    policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
+    max_broadcast_keys: int = 5_000_000,
+) -> PipelineResult:
+    """Handle the files of ``landed`` not handled before; update the outputs.
+
+    ``landed`` is the landing table as far as it has arrived (``file_name``,
+    ``dataset``, ``content``).  ``warehouse`` is a Parquet table, which gets
+    a copy of the new version, or the name of a catalog table, which is
+    switched to the new version without copying.  Returns the stage counts
+    and the report.
+    """
+    ingest_new_files(spark, landed, state_dir)
+    version_path, rows = update_warehouse(spark, state_dir, policy, max_broadcast_keys)
+    result = PipelineResult(stage_rows=rows)
+    if isinstance(warehouse, ParquetTable):
+        replace_parquet(spark, spark.read.parquet(version_path), warehouse.path, "warehouse")
+        table = spark.read.parquet(warehouse.path)
+        result.warehouse = warehouse
+    else:
+        if spark.catalog.tableExists(warehouse):
+            spark.sql(f"ALTER TABLE {warehouse} SET LOCATION '{version_path}'")
+            spark.sql(f"REFRESH TABLE {warehouse}")
+        else:
+            spark.catalog.createTable(warehouse, path=version_path, source="parquet")
+        table = spark.table(warehouse)
+    rows["loaded"] = table.count()
+    for stage, n in rows.items():
+        log.info("stage %s: %d rows", stage, n)
+    result.report = publish_state_report(table, report_path)
     result.report_path = report_path
     return result

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+
+import pytest
 from collections import Counter
 
-from orderlake.plans.incremental import incremental_run
+from orderlake.plans.incremental import incremental_run, ingest_new_files
 from orderlake.plans.pipeline import orders_etl_run
 from orderlake.sources.warehouse import ParquetTable
 
@@ -60,3 +62,23 @@ def test_stopped_run_is_redone_without_repeats(spark, scratch):
     # Four order records land, one has too many fields: three valid rows, and
     # the uncommitted stray batch adds nothing.
     assert result.stage_rows["orders"] == 3
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_stop_before_update_and_catalog_target(spark, scratch, max_keys):
+    landing = spark.createDataFrame(FILES, SCHEMA)
+    state = os.path.join(scratch, "state")
+    table = f"inc_wh_{max_keys}"
+    incremental_run(spark, landing.where(landing.written_at <= T(2024, 1, 2)), state, table,
+                    os.path.join(scratch, "r"), max_broadcast_keys=max_keys)
+    # A run that committed its files but stopped before updating the table.
+    ingest_new_files(spark, landing.where(landing.written_at <= T(2024, 1, 3)), state)
+    result = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"),
+                             max_broadcast_keys=max_keys)
+    full_wh = ParquetTable(os.path.join(scratch, "full_wh"))
+    full = orders_etl_run(spark, landing, os.path.join(scratch, "full"), full_wh,
+                          os.path.join(scratch, "full_report"))
+    assert [tuple(r) for r in result.report.collect()] == [tuple(r) for r in full.report.collect()]
+    full_rows = spark.read.parquet(full_wh.path)
+    assert rows(spark.table(table).select(*full_rows.columns)) == rows(full_rows)
+    spark.sql(f"DROP TABLE {table}")
