@@ -24,12 +24,16 @@ MERGED_COLUMNS = ORDER_COLUMNS + ("extracted_at",)
 
 
 def as_extract_rows(orders: DataFrame) -> DataFrame:
-    """Cleaned order rows in extract shape: no extraction time or file yet."""
-    return orders.select(
-        *ORDER_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
-        F.lit(None).cast("string").alias("source_file"),
-    )
+    """Cleaned order rows in extract shape.
+
+    A table that was merged before keeps its ``extracted_at`` and
+    ``source_file``; plain cleaned orders get NULL for both.
+    """
+    extra = [
+        F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c)
+        for c, t in (("extracted_at", "timestamp_ntz"), ("source_file", "string"))
+    ]
+    return orders.select(*ORDER_COLUMNS, *extra)
 
 
 def newest_per_order(rows: DataFrame) -> DataFrame:
@@ -48,13 +52,24 @@ def newest_per_order(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_extracts(orders: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Merge cleaned extract rows into an orders table, keeping merge columns.
+
+    ``orders`` is the cleaned orders table, possibly merged before; the
+    result has the eight order columns, ``extracted_at`` and ``source_file``,
+    so it can be stored and merged into again: applying the same extracts a
+    second time leaves it unchanged.
+    """
+    rows = as_extract_rows(orders).unionByName(
+        extracts.select(*ORDER_COLUMNS, *EXTRACT_COLUMNS)
+    )
+    return newest_per_order(rows)
+
+
 def upsert_order_extracts(orders: DataFrame, extracts: DataFrame) -> DataFrame:
     """Merge cleaned extract rows into cleaned orders, newest extract winning.
 
     One row per order id found in either input; the columns are the eight
     order columns and ``extracted_at`` (NULL for orders never revised).
     """
-    rows = as_extract_rows(orders).unionByName(
-        extracts.select(*ORDER_COLUMNS, *EXTRACT_COLUMNS)
-    )
-    return newest_per_order(rows).select(*MERGED_COLUMNS)
+    return merge_extracts(orders, extracts).select(*MERGED_COLUMNS)

@@ -20,13 +20,13 @@ from orderlake.operators.cleaning import (
     timestamp_audit,
 )
 from orderlake.operators.enrich import duplicate_customer_ids, enrich_orders, orphan_orders
-from orderlake.operators.upsert import upsert_order_extracts
+from orderlake.operators.upsert import MERGED_COLUMNS, merge_extracts, upsert_order_extracts
 from orderlake.plans import report as rpt
 from orderlake.plans.ingest import ingest_dataset, quarantine_all
 from orderlake.plans.pipeline import build_warehouse, orders_etl_run
 from orderlake.plans.tables import read_table
 from orderlake.session import new_run_dir
-from orderlake.sources.files import replace_parquet
+from orderlake.sources.files import replace_parquet, rewrite_parquet
 from orderlake.sources.warehouse import ParquetTable, load_warehouse, load_warehouse_atomic
 
 log = logging.getLogger("orderlake")
@@ -184,11 +184,16 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_with_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned orders merged with later extracts, newest extract of each order winning."""
-    merged = upsert_order_extracts(
-        _orders(spark, tables_dir), clean_orders(read_table(spark, tables_dir, "order_updates"))
-    )
-    return _stored(spark, merged, "upsert_order_extracts", "orders")
+    """Later extracts merged into the stored cleaned orders table, newest winning.
+
+    The cleaned orders are stored first; the extracts are then merged into
+    that table in place (replaced only once the merged copy is complete).
+    """
+    path = f"{new_run_dir(spark, 'upsert_order_extracts')}/orders"
+    replace_parquet(spark, _orders(spark, tables_dir), path, label="clean orders")
+    extracts = clean_orders(read_table(spark, tables_dir, "order_updates"))
+    rewrite_parquet(spark, path, lambda current: merge_extracts(current, extracts))
+    return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 
 def state_report_with_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:

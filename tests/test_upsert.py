@@ -70,3 +70,23 @@ def test_order_repeats_and_batches_do_not_matter(spark):
     full = {r.order_id: r.extracted_at for r in merged(spark, BASE, UPDATES).collect() if r.extracted_at}
     for order_id, ts in winners.items():
         assert full[order_id] >= ts
+
+
+def test_merging_into_a_merged_table_is_idempotent_and_keeps_newer_rows(spark):
+    from orderlake.operators.upsert import merge_extracts
+
+    base = clean_orders(spark.createDataFrame(BASE, COLS))
+    updates = clean_orders(spark.createDataFrame(UPDATES, UPDATE_COLS))
+    once = merge_extracts(base, updates).cache()
+    twice = merge_extracts(once, updates)
+    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
+    # An older extract arriving later does not replace the stored newer one.
+    late = clean_orders(spark.createDataFrame([UPDATES[0]], UPDATE_COLS))
+    status = {r.order_id: r.order_status for r in merge_extracts(once, late).collect()}
+    assert status["o1"] == "delivered"
+    # Merging batch by batch into the stored table equals one merge of all.
+    step = base
+    for i in range(len(UPDATES)):
+        step = merge_extracts(step, clean_orders(spark.createDataFrame([UPDATES[i]], UPDATE_COLS)))
+    assert Counter(tuple(r) for r in step.collect()) == Counter(tuple(r) for r in once.collect())
+    once.unpersist()
