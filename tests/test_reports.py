@@ -3,7 +3,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import clean_customers, clean_orders
 from orderlake.operators.enrich import enrich_orders
