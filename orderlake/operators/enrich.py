@@ -42,13 +42,14 @@ def orphan_orders(
 ) -> DataFrame:
     """Distinct (order_id, customer_id) of orders whose account matches no customer.
 
-    The match rule is that of :func:`enrich_orders`.  Orders are reduced to
-    distinct pairs first, so repeated rows cost one shuffle of small rows
-    before the anti-join.
+    The match rule is that of :func:`enrich_orders`.  The anti-join runs
+    first on the two needed columns, so only the few orphan rows reach the
+    de-duplicating shuffle.
     """
-    pairs = orders.select("order_id", JOIN_KEY).distinct()
-    return keyed_join(pairs, customers.select(JOIN_KEY), JOIN_KEY, "left_anti",
-                      null_safe=null_safe, policy=policy)
+    pairs = orders.select("order_id", JOIN_KEY)
+    orphans = keyed_join(pairs, customers.select(JOIN_KEY), JOIN_KEY, "left_anti",
+                         null_safe=null_safe, policy=policy)
+    return orphans.distinct()
 
 
 def duplicate_customer_ids(raw_customers: DataFrame) -> DataFrame:
