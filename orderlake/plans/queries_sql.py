@@ -164,7 +164,7 @@ TIMESTAMP_AUDIT_SQL = " UNION ALL ".join(
        count({_nm(c)}) AS present,
        count({_iso(_nm(c))}) AS parsed,
        count({_nm(c)}) - count({_iso(_nm(c))}) AS unparsable,
-       {"count(CASE WHEN " + _iso(_nm(c)) + " IS NULL AND " + _iso(_nm("order_purchase_timestamp")) + " IS NOT NULL THEN 1 END)" if c == "order_approved_at" else "0"} AS filled
+       {"count(CASE WHEN " + _iso(_nm(c)) + " IS NULL AND " + _iso(_nm("order_purchase_timestamp")) + " IS NOT NULL THEN 1 END)" if c == "order_approved_at" else "CAST(0 AS BIGINT)"} AS filled
 FROM shop_orders"""
     for c in _TS_COLS
 )
