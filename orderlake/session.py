@@ -26,6 +26,15 @@ RECOMMENDED_CONF = {
 }
 
 
+# For the streaming jobs: state (seen file names, distinct (state, person)
+# pairs) grows with the data, so keep it in RocksDB rather than on the JVM
+# heap.  Set before a query first starts; a checkpoint keeps its provider.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
                            floor: int = 200, ceiling: int = 100_000) -> int:
     """Initial shuffle partition count for an input of ``input_bytes``.
