@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.cleaning import clean_orders
+from orderlake.operators.cleaning import ORDER_COLUMNS, clean_orders
 from orderlake.operators.enrich import enrich_orders
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
-from orderlake.operators.upsert import EXTRACT_COLUMNS, MERGED_COLUMNS, as_extract_rows, newest_per_order
+from orderlake.operators.upsert import (
+    EXTRACT_COLUMNS,
+    MERGED_COLUMNS,
+    as_extract_rows,
+    newest_per_order,
+)
 from orderlake.plans.ingest import DATASET_COLUMNS, parse_landed
 from orderlake.plans.report import MEASURE, PERSON, STATE
-from orderlake.operators.cleaning import ORDER_COLUMNS
 
 BATCH_COLUMN = "batch_id"
 
