@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import clean_customers, clean_orders
 from orderlake.operators.enrich import JOIN_KEY, enrich_orders
-from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
+from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy, keyed_join
 from orderlake.plans.ingest import DATASET_COLUMNS, parse_landed
 from orderlake.plans.pipeline import PipelineResult
 from orderlake.plans.report import publish_state_report
@@ -119,6 +119,21 @@ def _in_batches(spark: SparkSession, state: str, dataset: str, batches: DataFram
     )
 
 
+def _by_keys(
+    df: DataFrame, keys: DataFrame, how: str, small: bool, policy: HotKeyPolicy
+) -> DataFrame:
+    """Rows of ``df`` whose account id is (semi) or is not (anti) in ``keys``.
+
+    A counted-small key list is broadcast, so ``df`` is not shuffled;
+    otherwise a salted shuffle join keeps a busy account from landing in
+    one task.
+    """
+    if small:
+        k = F.broadcast(keys.select(F.col(JOIN_KEY).alias("__k")))
+        return df.join(k, df[JOIN_KEY].eqNullSafe(k["__k"]), how)
+    return keyed_join(df, keys, JOIN_KEY, how, null_safe=True, policy=policy)
+
+
 def _latest_version(spark: SparkSession, state: str) -> tuple[int, DataFrame] | None:
     path = f"{state}/versions"
     if not path_exists(spark, path):
@@ -157,17 +172,14 @@ def update_warehouse(
         fresh = all_batches.join(F.broadcast(seen), BATCH, "left_anti")
         new_customers = _in_batches(spark, state, "customers", fresh)
         new_orders = _in_batches(spark, state, "orders", fresh)
-        keys = new_customers.select(F.col(JOIN_KEY).alias("__k")).distinct()
+        keys = new_customers.select(JOIN_KEY).distinct()
         n_keys = keys.count()
-        if n_keys <= max_broadcast_keys:
-            keys = F.broadcast(keys)
-        log.info("incremental update: %d changed account ids", n_keys)
+        small = n_keys <= max_broadcast_keys
+        log.info("incremental update: %d changed account ids (broadcast: %s)", n_keys, small)
         old = spark.read.parquet(f"{state}/warehouse/version={previous}")
-        kept = old.join(keys, old[JOIN_KEY].eqNullSafe(keys["__k"]), "left_anti")
+        kept = _by_keys(old, keys, "left_anti", small, policy)
         old_orders = _in_batches(spark, state, "orders", seen)
-        redo_orders = old_orders.join(
-            keys, old_orders[JOIN_KEY].eqNullSafe(keys["__k"]), "left_semi"
-        ).unionByName(new_orders)
+        redo_orders = _by_keys(old_orders, keys, "left_semi", small, policy).unionByName(new_orders)
         merged = kept.unionByName(enrich_orders(redo_orders, customers, policy=policy))
         version = previous + 1
     path = f"{state}/warehouse/version={version}"
