@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.cleaning import ORDER_COLUMNS, clean_orders
-from orderlake.operators.enrich import enrich_orders
+from orderlake.operators.enrich import JOIN_KEY, enrich_orders
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
 from orderlake.operators.upsert import (
     EXTRACT_COLUMNS,
@@ -132,21 +132,40 @@ def start_state_counts_stream(
 ) -> StreamingQuery:
     """Keep per-state counts of the enriched order stream current.
 
-    ``distinct=False`` counts joined rows carrying a person id;
-    ``distinct=True`` counts distinct person ids, using streaming
-    deduplication on (state, person) before the count.  The running
-    aggregate is kept in the state store (one row per state); each batch
-    appends the states it changed, and :func:`latest_counts` reads the
-    newest value of every state.  As in :func:`start_enrich_orders_stream`,
-    a bucketed ``customers`` table is joined without being shuffled.
+    ``distinct=False`` counts joined rows carrying a person id.  Each
+    micro-batch is first reduced to one row per account (a map-side
+    combined count, so a busy account costs one row per task), joined to
+    the customers and summed per state; the batch's increments are written
+    to its own folder, and :func:`read_state_counts` adds them up.  No
+    streaming state is needed.
+
+    ``distinct=True`` counts distinct person ids: streaming deduplication on
+    (state, person) keeps the pairs seen so far in the state store, and a
+    running aggregate (one row per state) is written batch by batch.
+
+    A ``customers`` table stored bucketed on ``customer_id`` is joined
+    without being shuffled.
     """
+    if not distinct:
+        def write_increments(batch: DataFrame, batch_id: int) -> None:
+            per_account = clean_orders(batch).groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("__n"))
+            joined = enrich_orders(
+                per_account, customers, policy=HotKeyPolicy(enabled=False), split_nulls=True
+            )
+            increments = joined.groupBy(STATE).agg(
+                F.sum(F.when(F.col(PERSON).isNotNull(), F.col("__n")).otherwise(0))
+                .cast("bigint")
+                .alias(MEASURE)
+            )
+            increments.write.mode("overwrite").parquet(batch_dir(sink_path, batch_id))
+
+        return _start(orders.writeStream.foreachBatch(write_increments), checkpoint, available_now)
+
     merged = enrich_orders(
         clean_orders(orders), customers, policy=HotKeyPolicy(enabled=False), split_nulls=True
     )
-    rows = merged.select(STATE, PERSON)
-    if distinct:
-        rows = rows.dropDuplicates([STATE, PERSON])
-    counts = rows.groupBy(STATE).agg(F.count(PERSON).alias(MEASURE))
+    pairs = merged.select(STATE, PERSON).dropDuplicates([STATE, PERSON])
+    counts = pairs.groupBy(STATE).agg(F.count(PERSON).alias(MEASURE))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_dir(sink_path, batch_id))
@@ -155,10 +174,12 @@ def start_state_counts_stream(
     return _start(writer, checkpoint, available_now)
 
 
-def latest_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+def read_state_counts(spark: SparkSession, sink_path: str, distinct: bool = False) -> DataFrame:
     """The current count per state from :func:`start_state_counts_stream`'s sink."""
-    updates = spark.read.parquet(sink_path)
-    return updates.groupBy(STATE).agg(
+    written = spark.read.parquet(sink_path)
+    if not distinct:
+        return written.groupBy(STATE).agg(F.sum(MEASURE).cast("bigint").alias(MEASURE))
+    return written.groupBy(STATE).agg(
         F.max_by(F.col(MEASURE), F.col(BATCH_COLUMN)).alias(MEASURE)
     )
 

@@ -102,7 +102,7 @@ def test_running_counts_never_decrease_and_end_at_batch(spark, scratch):
                 source(spark, src, ORDER_COLS), customers, sink, ck, distinct=distinct
             )
             q.awaitTermination()
-            now = {r[0]: r[1] for r in jobs.latest_counts(spark, sink).collect()}
+            now = {r[0]: r[1] for r in jobs.read_state_counts(spark, sink, distinct).collect()}
             assert all(now[k] >= v for k, v in previous.items())
             previous = now
         merged = enrich_orders(clean_orders(all_orders(spark)), customers)
