@@ -10,6 +10,7 @@ from orderlake.operators.enrich import duplicate_customer_ids, enrich_orders, or
 from orderlake.operators.joins import HotKeyPolicy
 from orderlake.plans.report import state_counts, state_report
 
+# Made-up customer and order rows for the test, with deliberately odd values.
 CUSTOMERS = [
     ("c1", "u1", "1151", "são paulo", "sp"),
     ("c2", "u1", "01151", "São Paulo", "SP"),

@@ -14,6 +14,7 @@ T = dt.datetime
 SCHEMA = "file_name string, dataset string, content string, written_at timestamp_ntz"
 C_HEAD = "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state"
 O_HEAD = "order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at"
+# Made-up landed files for the test.
 FILES = [
     ("landing/orders/1.csv", "orders", O_HEAD + "\no1,c1,created,2022-01-01 10:00:00,\no2,c2,created,2022-01-02,\n", T(2024, 1, 1)),
     ("landing/customers/1.csv", "customers", C_HEAD + "\nc1,u1,1151,x,sp\n", T(2024, 1, 2)),

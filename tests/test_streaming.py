@@ -17,6 +17,7 @@ ORDER_COLS = (
     "order_approved_at string, order_delivered_carrier_date string, "
     "order_delivered_customer_date string, order_estimated_delivery_date string"
 )
+# Made-up customers and arriving orders for the test.
 CUSTOMERS = [
     ("c1", "u1", "1151", "são paulo", "sp"),
     ("c2", "u1", "2000", "rio", "RJ"),

@@ -12,6 +12,7 @@ COLS = (
     "order_approved_at string, order_delivered_carrier_date string, "
     "order_delivered_customer_date string, order_estimated_delivery_date string"
 )
+# Made-up orders and extracts for the test.
 BASE = [
     ("o1", "c1", "created", "2022-01-01 10:00:00", None, None, None, "2022-01-10"),
     ("o2", "c2", "created", "2022-01-02 10:00:00", None, None, None, "2022-01-11"),
