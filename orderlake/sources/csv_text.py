@@ -74,37 +74,70 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
+def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed once per row.
+
+    The per-file arrays below are read several times, some inside lambdas
+    that run once per record.  A one-element ``explode`` makes Spark evaluate
+    the expression a single time and hand later expressions the stored
+    value, instead of inlining the whole-file regex into every use.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _split_files(files: DataFrame, content: str) -> DataFrame:
-    """Per file: its other columns, ``header`` fields and raw ``__records``."""
-    matches = F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)
-    # Start line of each match: a running count of the LFs before it.
-    starts = F.aggregate(
-        matches,
-        F.struct(F.array().cast("array<int>").alias("starts"), F.lit(1).alias("line")),
-        lambda acc, m: F.struct(
-            F.array_append(acc["starts"], acc["line"]).alias("starts"),
-            (acc["line"] + _newlines(m)).alias("line"),
-        ),
-        lambda acc: acc["starts"],
-    )
-    records = F.filter(
+    """Per file: its other columns, ``header`` fields and raw ``__records``.
+
+    Each match of :data:`RECORD_PATTERN` is a record (or a blank line) with
+    its line end, and matches follow each other without gaps, so match
+    ``k`` (from 0) starts on line ``1 + k`` plus the line breaks inside
+    earlier records.  Only records holding a line break (quoted, and rare)
+    enter that sum, so numbering is linear in the file size and needs no
+    running array.
+    """
+    others = [c for c in files.columns if c != content]
+    df = _once(files, F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0), "__m")
+    df = _once(
+        df.drop(content),
         F.transform(
-            F.arrays_zip(matches.alias("m"), starts.alias("s")),
-            lambda z: F.struct(
-                F.regexp_replace(z["m"], r"\r?\n\z", "").alias("text"),
-                z["s"].alias("line_number"),
-            ),
+            F.col("__m"),
+            lambda m, k: F.struct(F.regexp_replace(m, r"\r?\n\z", "").alias("text"), k.alias("k")),
+        ),
+        "__e",
+    ).drop("__m")
+    df = _once(
+        df,
+        F.filter(
+            F.transform(F.col("__e"), lambda e: F.struct(e["k"].alias("k"), _newlines(e["text"]).alias("n"))),
+            lambda b: b["n"] > 0,
         ),
-        lambda r: r["text"] != "",
+        "__breaks",
     )
-    others = [c for c in files.columns if c != content]
-    per_file = files.select(
+    df = _once(df, F.filter(F.col("__e"), lambda e: e["text"] != ""), "__nonblank").drop("__e")
+    records = F.col("__nonblank")
+    per_file = df.select(
         *others,
+        "__breaks",
         F.try_element_at(records, F.lit(1))["text"].alias("__header_text"),
-        F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("__records"),
+        F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("__rest"),
     ).where(F.col("__header_text").isNotNull())
+    numbered = F.transform(
+        F.col("__rest"),
+        lambda r: F.struct(
+            r["text"].alias("text"),
+            (
+                F.lit(1)
+                + r["k"]
+                + F.aggregate(
+                    F.filter(F.col("__breaks"), lambda b: b["k"] < r["k"]),
+                    F.lit(0),
+                    lambda acc, b: acc + b["n"],
+                )
+            ).alias("line_number"),
+        ),
+    )
     return per_file.select(
-        *others, _split_fields(F.col("__header_text")).alias("header"), "__records"
+        *others, _split_fields(F.col("__header_text")).alias("header"), numbered.alias("__records")
     )
 
 
