@@ -50,7 +50,8 @@ def parse_iso_timestamp(col: Column | str) -> Column:
     trimmed = F.trim(c, F.lit(_EDGE_SPACE))
     local = F.regexp_extract(trimmed, ISO_TIMESTAMP_PATTERN, 1)
     canonical = F.substring(F.translate(local, "T", " "), 1, _MICROS_TEXT_LENGTH)
-    general = F.when(local != "", canonical.try_cast("timestamp_ntz"))
+    # A value that does not match extracts '', which try_cast turns into NULL.
+    general = canonical.try_cast("timestamp_ntz")
     # Most values are exactly yyyy-MM-dd HH:mm:ss; they need no rewriting.
     return F.when(_is_plain(c), c.try_cast("timestamp_ntz")).otherwise(general)
 
