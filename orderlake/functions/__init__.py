@@ -3,7 +3,6 @@
 from orderlake.functions.missing import MISSING_TOKENS, null_if_missing
 from orderlake.functions.text import lower_text, upper_text, zero_pad
 from orderlake.functions.timestamps import (
-    is_missing_or_parsed,
     parse_iso_timestamp,
     parse_strict_timestamp,
     ntz_from_epoch_micros,
@@ -17,6 +16,5 @@ __all__ = [
     "lower_text",
     "parse_iso_timestamp",
     "parse_strict_timestamp",
-    "is_missing_or_parsed",
     "ntz_from_epoch_micros",
 ]

@@ -14,6 +14,7 @@ Spark's JVM expressions and whole-stage codegen.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,9 +67,23 @@ def parse_strict_timestamp(col: Column | str) -> Column:
     return F.when(_is_plain(c), c.try_cast("timestamp_ntz"))
 
 
-def is_missing_or_parsed(raw: Column, parsed: Column) -> Column:
-    """True when a raw value is NULL or its parse succeeded."""
-    return raw.isNull() | parsed.isNotNull()
+def parse_timestamp_as(col: Column | str, pattern: str) -> Column:
+    """Parse text of exactly one form, such as ``dd/MM/yyyy HH:mm``.
+
+    ``pattern`` is made of ``yyyy``, ``MM``, ``dd`` and optionally ``HH``, ``mm`` and
+    ``ss``, each once; everything else in it stands for itself.  Text of another
+    form, or naming no real date and time, is NULL.
+    """
+    parts = re.split("(yyyy|MM|dd|HH|mm|ss)", pattern)
+    fields = parts[1::2]
+    if len(set(fields)) != len(fields) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"{pattern!r} must name yyyy, MM and dd, and no field twice")
+    shape = "".join(rf"(\d{{{len(p)}}})" if i % 2 else re.escape(p) for i, p in enumerate(parts))
+    at = {f: f"${i + 1}" for i, f in enumerate(fields)}
+    time = ":".join(at.get(f, "00") for f in ("HH", "mm", "ss"))
+    c = _col(col)
+    text = F.regexp_replace(c, rf"^{shape}\z", f"{at['yyyy']}-{at['MM']}-{at['dd']} {time}")
+    return F.when(c.rlike(rf"^{shape}\z"), text.try_cast("timestamp_ntz"))
 
 
 _EPOCH = _dt.datetime(1970, 1, 1)

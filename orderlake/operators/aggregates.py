@@ -24,16 +24,17 @@ def count_distinct_by_group(df: DataFrame, key: str, value: str, alias: str) ->
 
 
 def approx_count_distinct_by_group(
-    df: DataFrame, key: str, value: str, alias: str, rsd: float = 0.01
+    df: DataFrame, key: str, value: str, alias: str, log_buckets: int = 14
 ) -> DataFrame:
-    """Per ``key`` value, a HyperLogLog++ estimate of the distinct non-NULL count.
+    """Per ``key`` value, a HyperLogLog estimate of the distinct non-NULL count.
 
-    ``rsd`` is the relative standard deviation of the estimate; the sketch
-    is merged map-side, so its cost does not grow with the group size.  An
-    all-NULL group estimates exactly 0.
+    A sketch has two to the ``log_buckets`` buckets (14: about 0.8% relative
+    standard error) and is merged map-side, so its cost does not grow with the
+    group size.  An all-NULL group estimates exactly 0.
     """
+    sketch = F.hll_sketch_agg(F.col(value), log_buckets)
     return df.groupBy(key).agg(
-        F.approx_count_distinct(F.col(value), rsd).cast("double").alias(alias)
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(alias)
     )
 
 
@@ -60,8 +61,3 @@ def sort_report(df: DataFrame, measure: str, key: str) -> DataFrame:
 def top_k(df: DataFrame, measure: str, key: str, k: int = 5) -> DataFrame:
     """The first ``k`` rows in report order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*report_order(measure, key)).limit(k)
-
-
-def row_count(df: DataFrame) -> int:
-    """Number of rows (a Spark action)."""
-    return df.count()

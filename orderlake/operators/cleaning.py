@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.missing import null_if_missing
 from orderlake.functions.text import lower_text, upper_text, zero_pad
-from orderlake.functions.timestamps import parse_iso_timestamp, parse_strict_timestamp
+from orderlake.functions.timestamps import (
+    parse_iso_timestamp,
+    parse_strict_timestamp,
+    parse_timestamp_as,
+)
 from orderlake.operators.columns import (
     fill_from_column,
     null_missing_text,
@@ -43,16 +47,16 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_status") + ORDER_TIMESTAMP_CO
 
 ZIP_WIDTH = 5
 
-TimestampFormat = Literal["iso", "strict"]
+TimestampFormat = Literal["iso", "strict"] | str
 
 
 def timestamp_parser(fmt: TimestampFormat = "iso"):
-    """The Column parser for a timestamp format name."""
+    """The Column parser for ``iso``, ``strict`` or an explicit form such as ``dd/MM/yyyy HH:mm``."""
     if fmt == "iso":
         return parse_iso_timestamp
     if fmt == "strict":
         return parse_strict_timestamp
-    raise ValueError(f"unknown timestamp format {fmt!r}; use 'iso' or 'strict'")
+    return lambda c: parse_timestamp_as(c, fmt)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
 """Equi-joins on one key that stay balanced when a key is hot.
 
-A single account can hold a large share of all orders, and NULL keys all
-hash to one partition.  A plain sort-merge join then sends that whole group
-to one task.  ``keyed_join`` finds the hottest keys of the left side with a
-sampled, map-side-combined count, spreads each hot key's left rows over
-``salt_buckets`` salts, and replicates only the matching right rows once per
-salt.  Cold keys keep salt 0, so the join is still a single shuffle join on
-(key, salt) and its result is exactly that of the plain join.
-
-The hot-key list is cut to ``max_hot_keys`` keys by a top-k before it is
-collected, so what reaches the driver and every task has a fixed size bound.
-Keys beyond the cut simply take the ordinary path (and AQE's skew-join
-splitting, when enabled).
+A single account can hold a large share of all orders.  A plain sort-merge
+join then sends that whole group to one task.  ``keyed_join`` finds the keys
+that hold more than one task's even share of the left rows, with a sampled,
+map-side-combined count.  Each such key's left rows are spread over as many
+salts as it holds shares, and only the matching right rows are repeated, once
+per salt.  All other keys keep salt 0, so the join is still a single shuffle
+join on (key, salt) and its result is exactly that of the plain join.
+
+With ``n`` shuffle partitions fewer than ``n`` keys can hold more than an
+``n``-th of the rows, so the list of hot keys is small at every data size.
 """
 
 from __future__ import annotations
@@ -30,19 +28,14 @@ _RIGHT_KEY = "__right_key"
 class HotKeyPolicy:
     """How hot keys of a join are found and spread.
 
-    ``min_rows``: a left key with at least this many rows is hot.
-    ``max_hot_keys``: at most this many hot keys are salted; the list is
-    collected to the driver, so this bounds its size.
-    ``salt_buckets``: how many tasks share one hot key's rows.
-    ``sample_fraction``: share of left rows counted to find hot keys; a key
-    is taken as hot when its sampled count reaches ``min_rows`` times the
-    fraction.  The choice only affects balance, never the result.
+    ``tasks``: the number of even shares; by default the session's shuffle
+    partitions.  A key with more than one share is spread.
+    ``sample_fraction``: share of left rows counted to find hot keys.  The
+    choice only affects balance, never the result.
     ``enabled``: False gives the plain shuffle join.
     """
 
-    min_rows: int = 1_000_000
-    max_hot_keys: int = 1_000
-    salt_buckets: int = 64
+    tasks: int | None = None
     sample_fraction: float = 0.05
     enabled: bool = True
 
@@ -54,35 +47,28 @@ def _key_match(left_key: Column, right_key: Column, null_safe: bool) -> Column:
     return left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
 
 
-def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> list:
-    """The left side's hot keys, at most ``policy.max_hot_keys`` of them.
+def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> list[tuple]:
+    """``(key, salts)`` of every key with more than one task's share of the rows.
 
-    A sampled count per key (partial + final hash aggregate over the key
-    column only) followed by a top-k (``TakeOrderedAndProject``); only the
-    top-k keys reach the driver.  This is a Spark action.
+    This is a Spark action: a partial and a final hash aggregate over the key
+    column of a sample.
     """
+    tasks = policy.tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(key)
-    threshold = policy.min_rows
     if policy.sample_fraction < 1.0:
         keys = keys.sample(fraction=policy.sample_fraction, seed=17)
-        threshold = max(1, int(policy.min_rows * policy.sample_fraction))
-    top = (
-        keys.groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"), F.asc_nulls_first(key))
-        .limit(policy.max_hot_keys)
-        .collect()
-    )
-    return [r[0] for r in top]
+    counts = keys.groupBy(key).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col("count") * tasks > F.lit(total)).collect()
+    return sorted(((k, -(-n * tasks // total)) for k, n in hot), key=lambda h: -h[1])
 
 
-def _is_hot(key: Column, hot: list, null_safe: bool) -> Column:
-    values = [k for k in hot if k is not None]
-    cond = key.isin(*values) if values else F.lit(False)
-    if null_safe and any(k is None for k in hot):
-        cond = cond | key.isNull()
-    return F.coalesce(cond, F.lit(False))
+def _with_salts(df: DataFrame, key: str, hot: list[tuple]) -> DataFrame:
+    """Add ``__salts``, over how many salts the row's key is spread."""
+    schema = f"__hot {df.schema[key].dataType.simpleString()}, __n int"
+    salts = F.broadcast(df.sparkSession.createDataFrame(hot, schema))
+    known = df.join(salts, df[key].eqNullSafe(salts["__hot"]), "left")
+    return known.withColumn("__salts", F.coalesce("__n", F.lit(1))).drop("__hot", "__n")
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -119,11 +105,29 @@ def keyed_join(
     job); when there are none, the plan is the plain shuffle join.
     """
     if null_safe and split_nulls:
-        known = keyed_join(left.where(F.col(key).isNotNull()), right, key, how,
-                           null_safe=False, policy=policy, suffixes=suffixes)
+        given = left.where(F.col(key).isNotNull())
+        hot = hot_keys(given, key, policy) if policy.enabled and not left.isStreaming else []
+        rest = HotKeyPolicy(enabled=False)
+        if hot:
+            # Busy keys are joined apart, so the other rows still meet the
+            # right side as it is stored.
+            names = [k for k, _ in hot]
+            busy = keyed_join(given.where(F.col(key).isin(names)), right.where(F.col(key).isin(names)),
+                              key, how, null_safe=False, policy=policy, suffixes=suffixes, split_nulls=True)
+            given = given.where(~F.col(key).isin(names))
+        known = keyed_join(given, right, key, how, null_safe=False, policy=rest, suffixes=suffixes,
+                           split_nulls=True)
+        known = known.unionByName(busy) if hot else known
         unknown = keyed_join(left.where(F.col(key).isNull()), right.where(F.col(key).isNull()),
                              key, how, null_safe=True, policy=policy, suffixes=suffixes)
         return known.unionByName(unknown)
+    if not null_safe and how in ("left", "left_anti") and not split_nulls:
+        # NULL keys match nothing: they are added back without being joined.
+        alone = left.where(F.col(key).isNull())
+        joined = keyed_join(left.where(F.col(key).isNotNull()), right, key, how, null_safe=False,
+                            policy=policy, suffixes=suffixes, split_nulls=True)
+        new = {c: c + suffixes[0] for c in left.columns if c not in joined.columns}
+        return joined.unionByName(alone.withColumnsRenamed(new), allowMissingColumns=True)
     right_cols = [c for c in right.columns if c != key]
     clashes = set(right_cols) & set(left.columns)
     left_named = left.select(
@@ -142,22 +146,10 @@ def keyed_join(
         cond = _key_match(left_named[key], right_named[_RIGHT_KEY], null_safe)
         return left_named.join(right_named, cond, how).select(*left_named.columns, *out_right)
 
-    buckets = policy.salt_buckets
-    left_salted = left_named.withColumn(
-        _SALT,
-        F.when(_is_hot(F.col(key), hot, null_safe), F.pmod(_row_hash(left_named), F.lit(buckets)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    )
-    right_salted = right_named.withColumn(
-        _SALT + "_r",
-        F.explode(
-            F.when(
-                _is_hot(F.col(_RIGHT_KEY), hot, null_safe),
-                F.sequence(F.lit(0), F.lit(buckets - 1)),
-            ).otherwise(F.array(F.lit(0)))
-        ),
-    )
+    left_salted = _with_salts(left_named, key, hot).withColumn(
+        _SALT, F.pmod(_row_hash(left_named), F.col("__salts")).cast("int"))
+    right_salted = _with_salts(right_named, _RIGHT_KEY, hot).withColumn(
+        _SALT + "_r", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
     cond = _key_match(left_salted[key], right_salted[_RIGHT_KEY], null_safe) & (
         left_salted[_SALT] == right_salted[_SALT + "_r"]
     )

@@ -25,11 +25,9 @@ records committed since that version:
   customers, so a customer arriving after its orders is attached to them;
 * new orders are joined with all customers.
 
-``K`` is counted first and broadcast only when it holds at most
-``max_broadcast_keys`` ids; above that the same joins run as shuffle joins.
-Either way the large previous version and the earlier orders are read but
-not shuffled when ``K`` is small.  The version is written, its batch list
-is recorded (the commit of the version), and the warehouse is published.
+Spark broadcasts ``K`` when it is small, and then neither the previous version
+nor the earlier orders are shuffled.  The version is written, its batch list is
+recorded (the commit of the version), and the warehouse is published.
 """
 
 from __future__ import annotations
@@ -43,11 +41,11 @@ from pyspark.sql import functions as F
 from orderlake.operators.cleaning import clean_customers, clean_orders
 from orderlake.operators.enrich import JOIN_KEY, enrich_orders
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy, keyed_join
-from orderlake.plans.ingest import DATASET_COLUMNS, parse_landed
+from orderlake.plans.ingest import DATASET_COLUMNS, output_columns, parse_landed
 from orderlake.plans.pipeline import PipelineResult
 from orderlake.plans.report import publish_state_report
 from orderlake.sources.files import path_exists, replace_parquet, write_parquet
-from orderlake.sources.warehouse import ParquetTable
+from orderlake.sources.warehouse import ParquetTable, switch_table
 
 log = logging.getLogger("orderlake")
 
@@ -69,18 +67,6 @@ def new_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> DataFra
     return files.join(ledger.select("file_name"), "file_name", "left_anti")
 
 
-def committed(
-    spark: SparkSession, state_dir: str, dataset: str, stage: str = "clean"
-) -> DataFrame | None:
-    """Records of ``dataset`` (``raw`` or ``clean``) from committed batches only."""
-    ledger = _ledger(spark, state_dir)
-    path = f"{state_dir}/{stage}/{dataset}"
-    if ledger is None or not path_exists(spark, path):
-        return None
-    batches = ledger.select(BATCH).distinct()
-    return spark.read.parquet(path).join(batches, BATCH, "left_semi").drop(BATCH)
-
-
 def ingest_new_files(
     spark: SparkSession, landed: DataFrame, state_dir: str
 ) -> tuple[str, int]:
@@ -93,8 +79,8 @@ def ingest_new_files(
     fresh = new_files(spark, landed, state).select("file_name", "dataset", "content")
     fresh = fresh.persist()
     try:
-        for dataset, base_cols in DATASET_COLUMNS.items():
-            rows, bad = parse_landed(fresh, dataset, list(base_cols) + ["export_note"])
+        for dataset in DATASET_COLUMNS:
+            rows, bad = parse_landed(fresh, dataset, output_columns(spark, fresh, dataset))
             raw_path = f"{state}/raw/{dataset}/{BATCH}={batch_id}"
             write_parquet(rows, raw_path, f"ingest {dataset}")
             write_parquet(bad, f"{state}/quarantine/{dataset}/{BATCH}={batch_id}", "quarantine")
@@ -112,26 +98,11 @@ def ingest_new_files(
 
 
 def _in_batches(spark: SparkSession, state: str, dataset: str, batches: DataFrame) -> DataFrame:
-    return (
-        spark.read.parquet(f"{state}/clean/{dataset}")
-        .join(F.broadcast(batches), BATCH, "left_semi")
-        .drop(BATCH)
-    )
-
-
-def _by_keys(
-    df: DataFrame, keys: DataFrame, how: str, small: bool, policy: HotKeyPolicy
-) -> DataFrame:
-    """Rows of ``df`` whose account id is (semi) or is not (anti) in ``keys``.
-
-    A counted-small key list is broadcast, so ``df`` is not shuffled;
-    otherwise a salted shuffle join keeps a busy account from landing in
-    one task.
-    """
-    if small:
-        k = F.broadcast(keys.select(F.col(JOIN_KEY).alias("__k")))
-        return df.join(k, df[JOIN_KEY].eqNullSafe(k["__k"]), how)
-    return keyed_join(df, keys, JOIN_KEY, how, null_safe=True, policy=policy)
+    """Records of the given batches, with every header column that any batch had."""
+    stored = spark.read.option("mergeSchema", "true").parquet(f"{state}/clean/{dataset}")
+    base = list(DATASET_COLUMNS[dataset])
+    extra = sorted(set(stored.columns) - {*base, BATCH})
+    return stored.join(batches, BATCH, "left_semi").select(*base, *extra)
 
 
 def _latest_version(spark: SparkSession, state: str) -> tuple[int, DataFrame] | None:
@@ -149,12 +120,12 @@ def update_warehouse(
     spark: SparkSession,
     state_dir: str,
     policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
-    max_broadcast_keys: int = 5_000_000,
 ) -> tuple[str, dict[str, int]]:
     """Bring the merged table up to date with every committed batch.
 
-    Returns the folder of the new version and the stage row counts.  The
-    batch lists are small (one row per run), so they are broadcast.
+    Returns the folder of the newest version and the stage row counts.  When
+    no batch was committed since that version, nothing is written.  When a batch
+    brought a column that no earlier one had, all orders are joined again.
     """
     state = state_dir.rstrip("/")
     ledger = _ledger(spark, state)
@@ -164,26 +135,27 @@ def update_warehouse(
     customers = _in_batches(spark, state, "customers", all_batches)
     orders = _in_batches(spark, state, "orders", all_batches)
     latest = _latest_version(spark, state)
-    if latest is None:
-        merged = enrich_orders(orders, customers, policy=policy)
-        version = 1
-    else:
+    rows = {"customers": customers.count(), "orders": orders.count()}
+    merged = enrich_orders(orders, customers, policy=policy)
+    version = 1
+    if latest is not None:
         previous, seen = latest
-        fresh = all_batches.join(F.broadcast(seen), BATCH, "left_anti")
+        old_path = f"{state}/warehouse/version={previous}"
+        old = spark.read.parquet(old_path)
+        fresh = all_batches.join(seen, BATCH, "left_anti")
+        if fresh.isEmpty():
+            rows["merged"] = old.count()
+            return old_path, rows
+        version = previous + 1
+    if latest is not None and old.columns == merged.columns:
         new_customers = _in_batches(spark, state, "customers", fresh)
         new_orders = _in_batches(spark, state, "orders", fresh)
         keys = new_customers.select(JOIN_KEY).distinct()
-        n_keys = keys.count()
-        small = n_keys <= max_broadcast_keys
-        log.info("incremental update: %d changed account ids (broadcast: %s)", n_keys, small)
-        old = spark.read.parquet(f"{state}/warehouse/version={previous}")
-        kept = _by_keys(old, keys, "left_anti", small, policy)
+        kept = keyed_join(old, keys, JOIN_KEY, "left_anti", policy=policy)
         old_orders = _in_batches(spark, state, "orders", seen)
-        redo_orders = _by_keys(old_orders, keys, "left_semi", small, policy).unionByName(new_orders)
+        redo_orders = keyed_join(old_orders, keys, JOIN_KEY, "left_semi", policy=policy).unionByName(new_orders)
         merged = kept.unionByName(enrich_orders(redo_orders, customers, policy=policy))
-        version = previous + 1
     path = f"{state}/warehouse/version={version}"
-    rows = {"customers": customers.count(), "orders": orders.count()}
     rows["merged"] = write_parquet(merged, path, "merged version")
     manifest = all_batches.select(F.col(BATCH)).unionByName(
         spark.createDataFrame([(None,)], f"{BATCH} string")
@@ -199,7 +171,6 @@ def incremental_run(
     warehouse: ParquetTable | str,
     report_path: str,
     policy: HotKeyPolicy = DEFAULT_HOT_KEYS,
-    max_broadcast_keys: int = 5_000_000,
 ) -> PipelineResult:
     """Handle the files of ``landed`` not handled before; update the outputs.
 
@@ -210,18 +181,14 @@ def incremental_run(
     and the report.
     """
     ingest_new_files(spark, landed, state_dir)
-    version_path, rows = update_warehouse(spark, state_dir, policy, max_broadcast_keys)
+    version_path, rows = update_warehouse(spark, state_dir, policy)
     result = PipelineResult(stage_rows=rows)
     if isinstance(warehouse, ParquetTable):
         replace_parquet(spark, spark.read.parquet(version_path), warehouse.path, "warehouse")
         table = spark.read.parquet(warehouse.path)
         result.warehouse = warehouse
     else:
-        if spark.catalog.tableExists(warehouse):
-            spark.sql(f"ALTER TABLE {warehouse} SET LOCATION '{version_path}'")
-            spark.sql(f"REFRESH TABLE {warehouse}")
-        else:
-            spark.catalog.createTable(warehouse, path=version_path, source="parquet")
+        switch_table(spark, warehouse, version_path)
         table = spark.table(warehouse)
     rows["loaded"] = table.count()
     for stage, n in rows.items():

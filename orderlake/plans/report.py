@@ -51,9 +51,9 @@ def distinct_customers_by_state(warehouse: DataFrame) -> DataFrame:
     return state_counts(warehouse, distinct=True)
 
 
-def approx_distinct_customers_by_state(warehouse: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct persons per state, as ``approx_customer_count``."""
-    return approx_count_distinct_by_group(warehouse, STATE, PERSON, "approx_customer_count", rsd)
+def approx_distinct_customers_by_state(warehouse: DataFrame) -> DataFrame:
+    """HyperLogLog estimate of distinct persons per state, as ``approx_customer_count``."""
+    return approx_count_distinct_by_group(warehouse, STATE, PERSON, "approx_customer_count")
 
 
 def state_counts_both(warehouse: DataFrame) -> DataFrame:

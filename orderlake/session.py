@@ -35,18 +35,6 @@ STREAMING_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
-                           floor: int = 200, ceiling: int = 100_000) -> int:
-    """Initial shuffle partition count for an input of ``input_bytes``.
-
-    About ``target_bytes`` per partition, so partitions fit executor memory
-    without spilling; adaptive execution then coalesces small ones.  Set it
-    as ``spark.sql.adaptive.coalescePartitions.initialPartitionNum`` (and
-    ``spark.sql.shuffle.partitions``) before running a job.
-    """
-    return max(floor, min(ceiling, -(-input_bytes // target_bytes)))
-
-
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings in :data:`RECOMMENDED_CONF`."""
     for k, v in RECOMMENDED_CONF.items():

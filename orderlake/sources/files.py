@@ -1,8 +1,8 @@
 """Parquet and CSV files.
 
 Writes replace their target.  ``replace_parquet`` first materialises the new
-table in a staging folder of its own, so a failing transform never touches
-the existing table; only a complete staged copy is then written over it.
+table in a folder of its own, moves it into the target's place and deletes the
+old table last, so one complete table exists whatever step fails.
 """
 
 from __future__ import annotations
@@ -37,6 +37,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system."""
+    fs, p = _hadoop_path(spark, source)
+    if not fs.rename(p, _hadoop_path(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_parquet(df: DataFrame, path: str, label: str | None = None) -> int:
     """Write ``df`` as Parquet, replacing ``path``; return and log the row count.
 
@@ -55,20 +62,31 @@ def replace_parquet(
 ) -> int:
     """Replace the table at ``path`` with ``df`` only once ``df`` is complete.
 
-    ``df`` may read ``path`` itself (an in-place rewrite): it is written to a
-    staging folder first, and only the staged copy is written over ``path``.
+    ``df`` may read ``path`` itself (an in-place rewrite).  It is written once,
+    to a folder beside ``path``.  The old table is then moved aside, the new one
+    takes its place, and the old one is deleted.  If the new table cannot be
+    moved, the old one is moved back.
     """
-    if not path_exists(spark, path):
-        return write_parquet(df, path, label=label)
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
+    path = path.rstrip("/")
+    run = uuid.uuid4().hex
+    staging, old = f"{path}.__staging-{run}", f"{path}.__old-{run}"
     try:
         rows = write_parquet(df, staging, label=f"{label or 'parquet'} (staged)")
-        staged = spark.read.parquet(staging)
-        staged.write.mode("overwrite").parquet(path)
-        log.info("%s: replaced %s with %d rows", label or "parquet", path, rows)
-        return rows
+        existed = path_exists(spark, path)
+        if existed:
+            move_folder(spark, path, old)
+        try:
+            move_folder(spark, staging, path)
+        except Exception:
+            if existed:
+                move_folder(spark, old, path)
+            raise
     finally:
         remove_own_folder(spark, staging)
+    remove_own_folder(spark, old)
+    spark.catalog.refreshByPath(path)
+    log.info("%s: replaced %s with %d rows", label or "parquet", path, rows)
+    return rows
 
 
 def rewrite_parquet(

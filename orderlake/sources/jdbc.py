@@ -80,6 +80,11 @@ def read_jdbc(
     return spark.read.jdbc(url, table, properties=props)
 
 
+def swap_statements(staging: str, table: str) -> list[str]:
+    """Drop ``table`` and give its name to ``staging``; the new name takes no schema."""
+    return [f"DROP TABLE IF EXISTS {table}", f"ALTER TABLE {staging} RENAME TO {table.rsplit('.', 1)[-1]}"]
+
+
 def swap_jdbc_table(spark: SparkSession, url: str, staging: str, table: str,
                     properties: Mapping[str, str]) -> None:
     """Replace ``table`` by ``staging`` in one transaction (for databases with
@@ -93,8 +98,8 @@ def swap_jdbc_table(spark: SparkSession, url: str, staging: str, table: str,
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.execute(f"DROP TABLE IF EXISTS {table}")
-        stmt.execute(f"ALTER TABLE {staging} RENAME TO {table}")
+        for statement in swap_statements(staging, table):
+            stmt.execute(statement)
         conn.commit()
     except Exception:
         conn.rollback()
@@ -106,7 +111,7 @@ def swap_jdbc_table(spark: SparkSession, url: str, staging: str, table: str,
 def load_jdbc_atomic(df: DataFrame, url: str, table: str, properties: Mapping[str, str],
                      batchsize: int = 10_000) -> int:
     """Load a staging table, then swap it in so readers never see a partial load."""
-    staging = f"{table}__staging"
+    staging = f"{table}_{uuid.uuid4().hex[:12]}"  # two loads at once don't meet
     rows = write_jdbc_replace(df, url, staging, properties, batchsize=batchsize)
     swap_jdbc_table(df.sparkSession, url, staging, table, properties)
     return rows

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.files import write_parquet
-from orderlake.sources.jdbc import load_jdbc_atomic, read_jdbc, write_jdbc_replace
+from orderlake.sources.jdbc import read_jdbc, write_jdbc_replace
 
 log = logging.getLogger("orderlake")
 
@@ -40,6 +40,8 @@ class JdbcTable:
     url: str
     table: str
     properties: dict = field(default_factory=dict)
+    # Options of read_jdbc that split the read into parallel parts.
+    read_options: dict = field(default_factory=dict)
 
 
 def load_warehouse(df: DataFrame, target: ParquetTable | JdbcTable) -> int:
@@ -56,7 +58,25 @@ def read_warehouse(spark: SparkSession, target: ParquetTable | JdbcTable) -> Dat
     """The whole warehouse table."""
     if isinstance(target, ParquetTable):
         return spark.read.parquet(target.path)
-    return read_jdbc(spark, target.url, target.table, target.properties)
+    return read_jdbc(spark, target.url, target.table, target.properties, **target.read_options)
+
+
+def switch_table(spark: SparkSession, table: str, path: str) -> None:
+    """Point catalog ``table`` at the Parquet table under ``path``.
+
+    Columns that the new version adds are declared first; readers of the old
+    version see them as NULL until the switch.
+    """
+    if spark.catalog.tableExists(table):
+        known = {c.lower() for c in spark.table(table).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema
+               if f.name.lower() not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {table}")
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
 
 
 def load_warehouse_atomic(
@@ -69,15 +89,6 @@ def load_warehouse_atomic(
     """
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     rows = write_parquet(df, version, label="warehouse version")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        spark.catalog.createTable(table, path=version, source="parquet")
+    switch_table(spark, table, version)
     log.info("warehouse: %s now points at %s (%d rows)", table, version, rows)
     return rows
-
-
-def load_jdbc_warehouse_atomic(df: DataFrame, target: JdbcTable) -> int:
-    """Atomic JDBC load: fill a staging table, then rename it in one transaction."""
-    return load_jdbc_atomic(df, target.url, target.table, target.properties)

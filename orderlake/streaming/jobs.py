@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.cleaning import ORDER_COLUMNS, clean_orders
+from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.enrich import JOIN_KEY, enrich_orders
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
-from orderlake.operators.upsert import (
-    EXTRACT_COLUMNS,
-    MERGED_COLUMNS,
-    as_extract_rows,
-    newest_per_order,
-)
-from orderlake.plans.ingest import DATASET_COLUMNS, parse_landed
+from orderlake.operators.upsert import merge_extracts
+from orderlake.plans.ingest import DATASET_COLUMNS, output_columns, parse_landed
 from orderlake.plans.report import MEASURE, PERSON, STATE
+from orderlake.sources.files import path_exists, replace_parquet
 
 BATCH_COLUMN = "batch_id"
 
@@ -39,6 +33,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
+def read_ingested(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """The raw table that an ingest stream writes, with every column that any file had."""
+    stored = spark.read.option("mergeSchema", "true").parquet(path)
+    base = list(DATASET_COLUMNS[dataset])
+    return stored.select(*base, *sorted(set(stored.columns) - {*base, BATCH_COLUMN}))
+
+
 # Ingest of landed CSV files ------------------------------------------------
 
 
@@ -48,23 +49,23 @@ def start_ingest_stream(
     table_path: str,
     quarantine_path: str,
     checkpoint: str,
-    columns: Sequence[str] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each newly landed file's records to the raw table of ``dataset``.
 
     ``landing`` is a stream of landing-table rows (one row per file).  A
     file name seen before is dropped by streaming deduplication, whose state
-    (one entry per file) is kept in the checkpoint.  Records with too many
-    fields go to ``quarantine_path``.
+    (one entry per file) is kept in the checkpoint.  Each batch keeps all of its
+    files' header columns; :func:`read_ingested` reads them as one table.
+    Records with too many fields go to ``quarantine_path``.
     """
-    cols = list(columns or (DATASET_COLUMNS[dataset] + ("export_note",)))
     files = landing.where(F.col("dataset") == dataset).dropDuplicates(["file_name"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows, bad = parse_landed(batch, dataset, cols)
+            columns = output_columns(batch.sparkSession, batch, dataset)
+            rows, bad = parse_landed(batch, dataset, columns)
             rows.write.mode("overwrite").parquet(batch_dir(table_path, batch_id))
             bad.write.mode("overwrite").parquet(batch_dir(quarantine_path, batch_id))
         finally:
@@ -125,88 +126,64 @@ def start_enrich_orders_stream(
 def start_state_counts_stream(
     orders: DataFrame,
     customers: DataFrame,
-    sink_path: str,
+    table_path: str,
+    log_path: str,
     checkpoint: str,
     distinct: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-state counts of the enriched order stream current.
-
-    ``distinct=False`` counts joined rows carrying a person id.  Each
-    micro-batch is first reduced to one row per account (a map-side
-    combined count, so a busy account costs one row per task), joined to
-    the customers and summed per state; the batch's increments are written
-    to its own folder, and :func:`read_state_counts` adds them up.  No
-    streaming state is needed.
-
-    ``distinct=True`` counts distinct person ids: streaming deduplication on
-    (state, person) keeps the pairs seen so far in the state store, and a
-    running aggregate (one row per state) is written batch by batch.
-
-    A ``customers`` table stored bucketed on ``customer_id`` is joined
-    without being shuffled.
+    """Keep the table at ``table_path`` at one current count per customer state.
+
+    Counts are joined order rows with a person id or, with ``distinct``,
+    distinct person ids.  Each micro-batch is first reduced to one row per
+    account, so a busy account costs one row per task, and joined to the
+    customers; a ``customers`` table stored bucketed on ``customer_id`` is joined
+    without being shuffled.  What the batch adds goes to its own folder under
+    ``log_path`` and the table is replaced by the sum of all folders, so a batch
+    that is replayed changes nothing.
     """
-    if not distinct:
-        def write_increments(batch: DataFrame, batch_id: int) -> None:
-            per_account = clean_orders(batch).groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("__n"))
-            joined = enrich_orders(
-                per_account, customers, policy=HotKeyPolicy(enabled=False), split_nulls=True
-            )
-            increments = joined.groupBy(STATE).agg(
-                F.sum(F.when(F.col(PERSON).isNotNull(), F.col("__n")).otherwise(0))
-                .cast("bigint")
-                .alias(MEASURE)
-            )
-            increments.write.mode("overwrite").parquet(batch_dir(sink_path, batch_id))
-
-        return _start(orders.writeStream.foreachBatch(write_increments), checkpoint, available_now)
-
-    merged = enrich_orders(
-        clean_orders(orders), customers, policy=HotKeyPolicy(enabled=False), split_nulls=True
-    )
-    pairs = merged.select(STATE, PERSON).dropDuplicates([STATE, PERSON])
-    counts = pairs.groupBy(STATE).agg(F.count(PERSON).alias(MEASURE))
+    pairs_path, added_path = f"{log_path}/persons", f"{log_path}/added"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_dir(sink_path, batch_id))
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _start(writer, checkpoint, available_now)
-
+        spark = batch.sparkSession
+        per_account = clean_orders(batch).groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("__n"))
+        joined = enrich_orders(per_account, customers, policy=HotKeyPolicy(enabled=False), split_nulls=True)
+        rows = joined.select(STATE, F.when(F.col(PERSON).isNotNull(), F.col("__n")).otherwise(0).alias("__n"))
+        if distinct:
+            pairs = joined.where(F.col(PERSON).isNotNull()).select(STATE, PERSON).distinct()
+            if path_exists(spark, pairs_path):
+                seen = spark.read.parquet(pairs_path).where(F.col(BATCH_COLUMN) < batch_id).select(
+                    F.col(STATE).alias("__state"), F.col(PERSON).alias("__person"))
+                pairs = pairs.join(
+                    seen, F.col(STATE).eqNullSafe(F.col("__state")) & (F.col(PERSON) == F.col("__person")), "left_anti")
+            pairs.write.mode("overwrite").parquet(batch_dir(pairs_path, batch_id))
+            new = spark.read.parquet(batch_dir(pairs_path, batch_id))
+            rows = rows.select(STATE, F.lit(0).alias("__n")).union(new.select(STATE, F.lit(1)))
+        added = rows.groupBy(STATE).agg(F.sum("__n").cast("bigint").alias(MEASURE))
+        added.write.mode("overwrite").parquet(batch_dir(added_path, batch_id))
+        totals = spark.read.parquet(added_path).groupBy(STATE).agg(F.sum(MEASURE).alias(MEASURE))
+        replace_parquet(spark, totals, table_path, "state counts")
 
-def read_state_counts(spark: SparkSession, sink_path: str, distinct: bool = False) -> DataFrame:
-    """The current count per state from :func:`start_state_counts_stream`'s sink."""
-    written = spark.read.parquet(sink_path)
-    if not distinct:
-        return written.groupBy(STATE).agg(F.sum(MEASURE).cast("bigint").alias(MEASURE))
-    return written.groupBy(STATE).agg(
-        F.max_by(F.col(MEASURE), F.col(BATCH_COLUMN)).alias(MEASURE)
-    )
+    return _start(orders.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
 # Upserts of order extracts ---------------------------------------------------
 
 
 def start_upsert_stream(
-    updates: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True
+    updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Record the newest arriving extract of each order, batch by batch.
+    """Merge arriving extracts into the stored cleaned orders, newest winning.
 
-    Each micro-batch is cleaned and reduced to its newest row per order and
-    written to the change log; :func:`current_orders` merges the log into
-    the cleaned orders table on read.  Because the merge keeps the greatest
-    (extracted_at, source_file), late or repeated rows never overwrite newer
-    ones.
+    The table at ``table_path`` must exist.  Each micro-batch is cleaned, merged
+    with it by order id and the table is replaced.  Because the merge keeps the
+    greatest (extracted_at, source_file), late, repeated or replayed rows never
+    overwrite newer ones.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = newest_per_order(clean_orders(batch).select(*ORDER_COLUMNS, *EXTRACT_COLUMNS))
-        newest.write.mode("overwrite").parquet(batch_dir(changes_path, batch_id))
+        spark = batch.sparkSession
+        merged = merge_extracts(spark.read.parquet(table_path), clean_orders(batch))
+        replace_parquet(spark, merged, table_path, "orders")
 
     return _start(updates.writeStream.foreachBatch(write_batch), checkpoint, available_now)
-
-
-def current_orders(spark: SparkSession, orders: DataFrame, changes_path: str) -> DataFrame:
-    """Cleaned ``orders`` with every logged extract merged in, newest winning."""
-    changes = read_batches(spark, changes_path).select(*ORDER_COLUMNS, *EXTRACT_COLUMNS)
-    return newest_per_order(as_extract_rows(orders).unionByName(changes)).select(*MERGED_COLUMNS)

@@ -50,7 +50,7 @@ def test_salted_join_on_real_data_matches_sql(spark, data_dir, folder):
     orders = clean_orders(spark.read.parquet(f"{d}/shop_orders.parquet"))
     customers = clean_customers(spark.read.parquet(f"{d}/shop_customers.parquet"))
     # Low enough that the busiest account (and the NULL ids) count as hot.
-    policy = HotKeyPolicy(min_rows=20, max_hot_keys=5, salt_buckets=7, sample_fraction=1.0)
+    policy = HotKeyPolicy(tasks=50, sample_fraction=1.0)
     assert len(hot_keys(orders, "customer_id", policy)) >= 1
     assert_same_rows(enrich_orders(orders, customers, policy=policy), s.ENRICHED_ORDERS_SQL, d, TABLES)
     assert_same_rows(orphan_orders(orders, customers, policy=policy), s.ORDERS_WITHOUT_CUSTOMER_SQL, d, TABLES)

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.sources import files
 from orderlake.sources.files import read_nanosecond_parquet, replace_parquet, rewrite_parquet
+from orderlake.sources.jdbc import swap_statements
 from orderlake.sources.warehouse import (
     ParquetTable,
     load_warehouse,
@@ -29,6 +31,25 @@ def test_failed_rewrite_keeps_the_original(spark, scratch):
     assert [n for n in os.listdir(scratch) if "staging" in n] == []
 
 
+@pytest.mark.parametrize("failing_step", [1, 2])
+def test_failed_move_leaves_one_complete_table(spark, scratch, monkeypatch, failing_step):
+    path = os.path.join(scratch, "t")
+    spark.range(5).write.parquet(path)
+    move, steps = files.move_folder, []
+
+    def failing(spark, source, target):
+        steps.append(source)
+        if len(steps) == failing_step:
+            raise OSError("no move")
+        move(spark, source, target)
+
+    monkeypatch.setattr(files, "move_folder", failing)
+    with pytest.raises(OSError, match="no move"):
+        replace_parquet(spark, spark.range(7), path)
+    assert spark.read.parquet(path).count() == 5
+    assert os.listdir(scratch) == ["t"]
+
+
 def test_in_place_rewrite(spark, scratch):
     path = os.path.join(scratch, "t")
     spark.range(4).write.parquet(path)
@@ -80,4 +101,11 @@ def test_atomic_load_switches_versions(spark, scratch):
     assert sorted(r.order_id for r in spark.table(table).collect()) == ["o2", "o3"]
     # The previous version stays complete for readers still scanning it.
     assert [r.order_id for r in spark.read.parquet(old_location).collect()] == ["o1"]
+    load_warehouse_atomic(spark, second.selectExpr("order_id", "1 AS added"), table, scratch)
+    assert {r.added for r in spark.table(table).collect()} == {1}
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_database_swap_renames_within_the_schema():
+    assert swap_statements("shop.orders_1f", "shop.orders") == [
+        "DROP TABLE IF EXISTS shop.orders", "ALTER TABLE shop.orders_1f RENAME TO orders"]

@@ -120,3 +120,17 @@ def test_epoch_micros_to_ntz_before_and_after_1970(spark):
     got = [r[0] for r in df.select(ntz_from_epoch_micros("us")).collect()]
     epoch = D(1970, 1, 1)
     assert got == [epoch + dt.timedelta(microseconds=v) for v in values]
+
+
+def test_explicit_timestamp_form(spark):
+    import datetime as dt
+
+    from orderlake.functions.timestamps import parse_timestamp_as
+
+    texts = ["03/04/2022 09:05", "31/12/2022 10:00", "31/02/2022 10:00", " 03/04/2022 09:05", "03/04/2022 09:05:00",
+             "2022-04-03 09:05", "03/04/2022 24:00", "03/04/2022 09:05\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_timestamp_as("t", "dd/MM/yyyy HH:mm")).collect()]
+    assert got == [dt.datetime(2022, 4, 3, 9, 5), dt.datetime(2022, 12, 31, 10), *[None] * 7]
+    with pytest.raises(ValueError):
+        parse_timestamp_as("t", "HH:mm")

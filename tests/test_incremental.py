@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import pytest
 from collections import Counter
 
 from orderlake.plans.incremental import incremental_run, ingest_new_files
@@ -20,6 +19,8 @@ FILES = [
     ("landing/customers/1.csv", "customers", C_HEAD + "\nc1,u1,1151,x,sp\n", T(2024, 1, 2)),
     # c2 arrives after its order; a second record of c1 multiplies o1.
     ("landing/customers/2.csv", "customers", C_HEAD + "\nc2,u2,2,y,rj\nc1,u1,1151,x,SP\n", T(2024, 1, 3)),
+    # A header column that no earlier file had.
+    ("landing/orders/3.csv", "orders", O_HEAD + ",channel\no9,c2,created,2022-01-05,,web\n", T(2024, 1, 4)),
     ("landing/orders/2.csv", "orders", O_HEAD + "\no3,c2,shipped,2022-01-03 10:00:00,bad,extra\no4,,created,2022-01-04,\n", T(2024, 1, 4)),
 ]
 
@@ -41,8 +42,9 @@ def test_incremental_runs_equal_full_run(spark, scratch):
     assert [tuple(r) for r in result.report.collect()] == [tuple(r) for r in full.report.collect()]
     inc_rows = spark.read.parquet(inc_wh.path)
     full_rows = spark.read.parquet(full_wh.path)
-    assert rows(inc_rows.select(*full_rows.columns)) == rows(full_rows)
-    assert result.stage_rows["loaded"] == 4
+    assert inc_rows.schema == full_rows.schema
+    assert rows(inc_rows) == rows(full_rows)
+    assert result.stage_rows["loaded"] == 5
     ledger = spark.read.parquet(os.path.join(state, "ledger"))
     assert ledger.count() == len(FILES)
 
@@ -60,26 +62,34 @@ def test_stopped_run_is_redone_without_repeats(spark, scratch):
                           "order_estimated_delivery_date string, export_note string").write.parquet(stray)
     wh = ParquetTable(os.path.join(scratch, "wh"))
     result = incremental_run(spark, landing, state, wh, os.path.join(scratch, "r"))
-    # Four order records land, one has too many fields: three valid rows, and
+    # Five order records land, one has too many fields: four valid rows, and
     # the uncommitted stray batch adds nothing.
-    assert result.stage_rows["orders"] == 3
+    assert result.stage_rows["orders"] == 4
 
 
-@pytest.mark.parametrize("max_keys", [0, 1000])
-def test_stop_before_update_and_catalog_target(spark, scratch, max_keys):
+def test_stop_before_update_and_catalog_target(spark, scratch):
     landing = spark.createDataFrame(FILES, SCHEMA)
     state = os.path.join(scratch, "state")
-    table = f"inc_wh_{max_keys}"
+    table = "inc_wh_test"
     incremental_run(spark, landing.where(landing.written_at <= T(2024, 1, 2)), state, table,
-                    os.path.join(scratch, "r"), max_broadcast_keys=max_keys)
+                    os.path.join(scratch, "r"))
     # A run that committed its files but stopped before updating the table.
     ingest_new_files(spark, landing.where(landing.written_at <= T(2024, 1, 3)), state)
-    result = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"),
-                             max_broadcast_keys=max_keys)
+    result = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"))
     full_wh = ParquetTable(os.path.join(scratch, "full_wh"))
     full = orders_etl_run(spark, landing, os.path.join(scratch, "full"), full_wh,
                           os.path.join(scratch, "full_report"))
     assert [tuple(r) for r in result.report.collect()] == [tuple(r) for r in full.report.collect()]
     full_rows = spark.read.parquet(full_wh.path)
+    assert sorted(spark.table(table).columns) == sorted(full_rows.columns)
     assert rows(spark.table(table).select(*full_rows.columns)) == rows(full_rows)
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_run_without_new_files_writes_no_version(spark, scratch):
+    landing = spark.createDataFrame(FILES, SCHEMA)
+    state, table = os.path.join(scratch, "state"), ParquetTable(os.path.join(scratch, "wh"))
+    first = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"))
+    second = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"))
+    assert os.listdir(os.path.join(state, "versions")) == ["version=1"]
+    assert first.stage_rows == second.stage_rows

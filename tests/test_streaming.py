@@ -6,7 +6,7 @@ from collections import Counter
 
 from orderlake.operators.cleaning import clean_customers, clean_orders
 from orderlake.operators.enrich import enrich_orders
-from orderlake.operators.upsert import upsert_order_extracts
+from orderlake.operators.upsert import MERGED_COLUMNS, upsert_order_extracts
 from orderlake.plans.ingest import parse_landed
 from orderlake.plans.report import state_counts
 from orderlake.streaming import jobs
@@ -100,14 +100,22 @@ def test_running_counts_never_decrease_and_end_at_batch(spark, scratch):
         for n, data in enumerate(ARRIVALS):
             feed(spark, src, n, data, ORDER_COLS)
             q = jobs.start_state_counts_stream(
-                source(spark, src, ORDER_COLS), customers, sink, ck, distinct=distinct
+                source(spark, src, ORDER_COLS), customers, sink, f"{sink}_log", ck, distinct=distinct
             )
             q.awaitTermination()
-            now = {r[0]: r[1] for r in jobs.read_state_counts(spark, sink, distinct).collect()}
+            stored = spark.read.parquet(sink).collect()
+            now = {r[0]: r[1] for r in stored}
+            assert len(now) == len(stored)  # one row per state
             assert all(now[k] >= v for k, v in previous.items())
             previous = now
         merged = enrich_orders(clean_orders(all_orders(spark)), customers)
-        assert previous == {r[0]: r[1] for r in state_counts(merged, distinct=distinct).collect()}
+        expected = {r[0]: r[1] for r in state_counts(merged, distinct=distinct).collect()}
+        assert previous == expected
+        # A stream that lost its checkpoint replays the batches and changes nothing.
+        q = jobs.start_state_counts_stream(source(spark, src, ORDER_COLS), customers, sink, f"{sink}_log",
+                                           f"{ck}_new", distinct=distinct)
+        q.awaitTermination()
+        assert {r[0]: r[1] for r in spark.read.parquet(sink).collect()} == expected
 
 
 def test_upsert_stream_keeps_newest_despite_late_and_repeated_rows(spark, scratch):
@@ -119,11 +127,12 @@ def test_upsert_stream_keeps_newest_despite_late_and_repeated_rows(spark, scratc
         [u("shipped", 5, "e_2.csv")],  # late: older than what was applied
         [u("approved", 2, "e_1.csv"), ("o7", "c2", "created", "2022-02-01", None, None, None, None, T(2022, 2, 2), "e_4.csv")],
     ]
-    changes = os.path.join(scratch, "changes")
-    run_arrivals(spark, scratch, batches, cols,
-               lambda s, ck: jobs.start_upsert_stream(s, changes, ck))
+    table = os.path.join(scratch, "orders")
     orders = clean_orders(spark.createDataFrame(base, ORDER_COLS))
-    got = jobs.current_orders(spark, orders, changes)
+    orders.write.parquet(table)
+    run_arrivals(spark, scratch, batches, cols,
+               lambda s, ck: jobs.start_upsert_stream(s, table, ck))
+    got = spark.read.parquet(table).select(*MERGED_COLUMNS)
     updates = clean_orders(spark.createDataFrame([r for b in batches for r in b], cols))
     assert rows(got) == rows(upsert_order_extracts(orders, updates))
     assert {r.order_id: r.order_status for r in got.collect()}["o1"] == "delivered"
@@ -134,14 +143,16 @@ def test_ingest_stream_handles_each_file_once(spark, scratch):
     header = "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state"
     f1 = ("landing/customers/a.csv", "customers", header + "\nc1,u1,1151,x,sp\n", T(2024, 1, 1))
     f2 = ("landing/customers/b.csv", "customers", header + "\nc2,u2,1,y,rj,extra\nc3,u3,2,z\n", T(2024, 1, 2))
+    f4 = ("landing/customers/c.csv", "customers", header + ",channel\nc4,u4,3,z,sp,web\n", T(2024, 1, 4))
     f3 = ("landing/orders/o.csv", "orders", "order_id,customer_id\no1,c1\n", T(2024, 1, 3))
     table, quarantine = os.path.join(scratch, "raw"), os.path.join(scratch, "q")
     run_arrivals(
-        spark, scratch, [[f1], [f2, f3], [f1]], schema,
+        spark, scratch, [[f1], [f2, f3], [f1, f4]], schema,
         lambda s, ck: jobs.start_ingest_stream(s, "customers", table, quarantine, ck),
     )
     cols = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
-            "customer_state", "export_note"]
-    expected, bad = parse_landed(spark.createDataFrame([f1, f2, f3], schema), "customers", cols)
-    assert rows(jobs.read_batches(spark, table)) == rows(expected)
+            "customer_state", "channel"]
+    expected, bad = parse_landed(spark.createDataFrame([f1, f2, f3, f4], schema), "customers", cols)
+    assert jobs.read_ingested(spark, table, "customers").columns == cols
+    assert rows(jobs.read_ingested(spark, table, "customers")) == rows(expected)
     assert rows(jobs.read_batches(spark, quarantine)) == rows(bad)

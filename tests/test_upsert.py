@@ -69,8 +69,12 @@ def test_order_repeats_and_batches_do_not_matter(spark):
     )
     winners = {r.order_id: r.extracted_at for r in second.collect() if r.extracted_at}
     full = {r.order_id: r.extracted_at for r in merged(spark, BASE, UPDATES).collect() if r.extracted_at}
-    for order_id, ts in winners.items():
-        assert full[order_id] >= ts
+    # Orders of the second batch win with its newest extract; the base keeps no extraction time.
+    late = {}
+    for r in spark.createDataFrame(shuffled[3:], UPDATE_COLS).collect():
+        late[r.order_id] = max(r.extracted_at, late.get(r.order_id, r.extracted_at))
+    assert winners == late
+    assert all(full[order_id] >= ts for order_id, ts in winners.items())
 
 
 def test_merging_into_a_merged_table_is_idempotent_and_keeps_newer_rows(spark):
