@@ -21,13 +21,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-BATCH_CHARS = 12_000_000  # characters encoded at once; bounds a worker's memory
+BATCH_CHARS = 8_000_000  # characters encoded at once; bounds a worker's memory
 # Private-use characters that stand for the 256 bytes of what the vocabulary lacks.
 _BYTE = [chr(0x10FF00 - 256 + b) for b in range(256)]
 _WORD = re.compile(" +[^ ]*")
@@ -66,14 +67,17 @@ class Vocabulary:
 
     def merged(self, text: str) -> list[str]:
         """``text`` merged pair by pair, the best-scored piece first, then the leftmost."""
+        none, score = float("-inf"), self.score.get
         parts = list(text)
-        while len(parts) > 1:
-            best = max(((self.score[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.score), default=None)
-            if best is None:
-                break
-            i = -best[1]
+        joins = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joins and (best := max(joins)) > none:
+            i = joins.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joins[i]
+            if i:
+                joins[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(joins):
+                joins[i] = score(parts[i] + parts[i + 1], none)
         return parts
 
     def keep_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -237,10 +241,13 @@ def encode_texts(texts: list[str | None], vocab: Vocabulary) -> tuple[np.ndarray
     return flat, total[ends]
 
 
-def decode_ids(ids: list[int], vocab: Vocabulary) -> str:
-    """The text of a list of ids, without the leading space that encoding adds."""
-    data = b"".join(map(vocab.bytes_of.__getitem__, ids))
-    return data.removeprefix(b" ").decode("utf-8", "replace")
+def decode_ids(ids: pa.ListArray, vocab: Vocabulary) -> list[str]:
+    """The text of every list of ids, without the leading space that encoding adds."""
+    pieces = pa.array(vocab.bytes_of, pa.binary()).take(ids.flatten())
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, pieces), b"")
+    return [data.removeprefix(b" ").decode("utf-8", "replace") for data in joined.to_pylist()]
 
 
 def slices(texts: list[str | None], limit: int) -> Iterator[slice]:
@@ -290,7 +297,7 @@ def with_decoded_text(encoded: DataFrame, model_file: str, column: str = "decode
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(SparkFiles.get(name))
         for batch in batches:
-            texts = [decode_ids(x.as_py() or [], vocab) for x in batch.column("ids")]
+            texts = decode_ids(batch.column("ids"), vocab)
             kept = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
             yield pa.RecordBatch.from_pydict(kept | {column: pa.array(texts, pa.string())})
 

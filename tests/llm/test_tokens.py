@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -26,7 +27,8 @@ def check(texts, library):
     ids, ends = encode_texts(texts, vocab)
     for text, a, b in zip(texts, ends, ends[1:]):
         assert ids[a:b].tolist() == (library.encode(text) if text else [])
-        assert decode_ids(ids[a:b].tolist(), vocab) == (text or "").replace("▁", " ")
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+    assert decode_ids(lists, vocab) == [(text or "").replace("▁", " ") for text in texts]
     assert count_batch(texts, token_counter(piece_model(), False)) == [b - a for a, b in zip(ends, ends[1:])]
 
 
