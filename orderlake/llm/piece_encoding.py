@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-BATCH_CHARS = 8_000_000  # characters encoded at once; bounds a worker's memory
+BATCH_CHARS = 3_000_000  # characters encoded at once; bounds a worker's memory
 # Private-use characters that stand for the 256 bytes of what the vocabulary lacks.
 _BYTE = [chr(0x10FF00 - 256 + b) for b in range(256)]
 _WORD = re.compile(" +[^ ]*")
