@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderlake.llm.mixing import mix_sources, shuffled_shards
 from orderlake.llm.personal_data import redact_documents
@@ -26,11 +27,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    groups = near_duplicate_groups(packed, shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["component"]).select("document.*")
+    """Keep the document with the least id of every group of near-duplicates.
+
+    Groups are found without carrying the texts along, which are then shuffled
+    once.  Rows that repeat an id and its text are reduced to one; rows without an
+    id cannot be named as a group's representative and stay.
+    """
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle=3, max_bits=2)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("__copy", F.row_number().over(same))
+    kept = kept.where("__copy = 1").select(docs.columns)
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
