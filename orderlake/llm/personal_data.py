@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from orderlake.llm.storage import trimmed
+
 KINDS = ["email", "ip", "card", "phone", "login", "iban", "account"]  # the order of spans
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -129,7 +131,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             found = [[dict(zip(("kind", "start", "end"), s)) for s in find_personal_data(t.as_py() or "")]
                      for t in batch.column("text")]
             yield _with_columns(batch, {"pii": pa.array(found, arrow)})
@@ -144,7 +146,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     ``n_chars``, where present, follows the new text.  NULL texts stay NULL.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             texts = batch.column("text").to_pylist()
             clean = [t and redacted(t, find_personal_data(t)) for t in texts]
             new = {"text": pa.array(clean, batch.schema.field("text").type)}

@@ -27,8 +27,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from orderlake.llm.storage import trimmed
+
 SPACE = "▁"
-BATCH_CHARS = 3_000_000  # characters encoded at once; bounds a worker's memory
+BATCH_CHARS = 1_500_000  # characters encoded at once; bounds a worker's memory
 # Private-use characters that stand for the 256 bytes of what the vocabulary lacks.
 _BYTE = [chr(0x10FF00 - 256 + b) for b in range(256)]
 _WORD = re.compile(" +[^ ]*")
@@ -275,7 +277,7 @@ def with_piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(SparkFiles.get(name))
-        for batch in batches:
+        for batch in trimmed(batches):
             texts = batch.column("text").to_pylist()
             for part in slices(texts, BATCH_CHARS):
                 ids, ends = encode_texts(texts[part], vocab)
@@ -296,7 +298,7 @@ def with_decoded_text(encoded: DataFrame, model_file: str, column: str = "decode
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(SparkFiles.get(name))
-        for batch in batches:
+        for batch in trimmed(batches):
             texts = decode_ids(batch.column("ids"), vocab)
             kept = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
             yield pa.RecordBatch.from_pydict(kept | {column: pa.array(texts, pa.string())})

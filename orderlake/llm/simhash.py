@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.llm.components import connected_components
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import stored, trimmed
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 _CHUNK = 1 << 16  # shingles whose bits are unpacked at once: 4 MB
@@ -52,7 +52,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     names = rest.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             found = np.array([fingerprint(t.as_py() or b"", shingle) for t in batch.column("__utf8")],
                              dtype=np.uint64).view(np.int64)
             kept = {n: batch.column(n) for n in names}
