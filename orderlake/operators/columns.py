@@ -35,13 +35,6 @@ def fill_from_column(target: Column | str, source: Column | str) -> Column:
     )
 
 
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename a column; a missing column is an error rather than a no-op."""
-    if old not in df.columns:
-        raise ValueError(f"column {old!r} not found in {df.columns}")
-    return df.withColumnRenamed(old, new)
-
-
 def null_missing_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Map missing-value tokens to NULL in every string column (or the listed ones)."""
     string_cols = [
