@@ -62,6 +62,7 @@ class Vocabulary:
         whole = [k for k, t in enumerate(texts) if len(t) == 1 or len(self.merged(t)) == 1]
         self.ids = np.array([ids[k] for k in whole], dtype=np.int32)
         self.texts = [texts[k] for k in whole]
+        self.letters = spelled(self.texts)
         self.lengths = np.array([len(t) for t in self.texts], dtype=np.int32)
         self.known_chars = {c for c in self.score if len(c) == 1}
         self._pairs = np.empty(0, dtype=np.int64)
@@ -115,26 +116,35 @@ def vocabulary(model_file: str) -> Vocabulary:
 
 def _packed(codes: np.ndarray, n: int, per: int, bits: int) -> np.ndarray:
     """``per`` codes from each of the first ``n`` positions on, as one integer each."""
-    key = np.zeros(n, dtype=np.int64)
+    key = np.zeros((n, *codes.shape[1:]), dtype=np.int64)
     for k in range(per):
         key <<= bits
         key |= codes[k:k + n]
     return key
 
 
-def occurrences(text: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All places (position, piece index) where a piece occurs in an array of code points.
+def spelled(pieces: list[str]) -> np.ndarray:
+    """The code points of every piece, one row each, filled up with zeros."""
+    width = max(map(len, pieces), default=0)
+    joined = "".join(p.ljust(width, "\0") for p in pieces)
+    return np.frombuffer(joined.encode("utf-32-le"), dtype=np.int32).reshape(len(pieces), width)
+
+
+def occurrences(text: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places (position, piece index) where a :func:`spelled` piece occurs in an array of code points.
 
     Suffixes are sorted by as many characters as fit one integer.  That gives
     every piece its range of suffixes; what a longer piece has beyond them is
     compared at each suffix of its range.
     """
-    longest = max(map(len, pieces), default=0)
+    longest = pieces.shape[1]
     code = np.zeros(0x110001, dtype=np.int32)  # by code point; 0: in no piece
-    code[np.frombuffer("".join(pieces).encode("utf-32-le"), dtype=np.uint32)] = 1
-    code[: text.max(initial=0) + 1] *= np.bincount(text, minlength=1) > 0
-    code[int(text.max(initial=0)) + 1:] = 0
-    used = np.flatnonzero(code)
+    code[text] = 1
+    shared = np.zeros(len(code), dtype=bool)
+    shared[pieces] = True
+    shared[0] = False
+    used = np.flatnonzero(shared & (code > 0))
+    code[:] = 0
     code[used] = np.arange(1, len(used) + 1)
     bits = len(used).bit_length()
     per = min(62 // max(bits, 1), max(longest, 1))
@@ -143,24 +153,20 @@ def occurrences(text: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nda
     order = np.argsort(key).astype(np.int32)
     key = key[order]
 
-    rows = [[int(code[ord(c)]) for c in p] for p in pieces]
-    here = np.array([i for i, r in enumerate(rows) if all(r)], dtype=np.int32)
-    low = np.zeros(len(here), dtype=np.int64)
-    room = np.zeros(len(here), dtype=np.int64)
-    for k, i in enumerate(here):
-        for c in rows[i][:per]:
-            low[k] = low[k] << bits | c
-        room[k] = bits * max(per - len(rows[i]), 0)
-    first = np.searchsorted(key, low << room)
-    counts = np.searchsorted(key, (low + 1) << room) - first
+    rows = code[pieces]
+    here = np.flatnonzero(((rows > 0) | (pieces == 0)).all(axis=1)).astype(np.int32)
+    rows = rows[here]
+    sizes = (rows > 0).sum(axis=1)
+    low = _packed(np.pad(rows, ((0, 0), (0, max(per - longest, 0)))).T, 1, per, bits)[0]
+    room = bits * np.maximum(per - sizes, 0)
+    first = np.searchsorted(key, low)
+    counts = np.searchsorted(key, low + (np.int64(1) << room)) - first
     rank = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
     start, which = order[rank], np.repeat(here, counts)
-    long = np.flatnonzero(np.repeat(room == 0, counts))
-    if len(long) and longest > per:
-        rest = np.zeros((len(pieces), longest - per), dtype=np.int32)
-        for i in here:
-            rest[i, :max(len(rows[i]) - per, 0)] = rows[i][per:]
-        wanted = rest[which[long]]
+    if longest > per:
+        at = np.repeat(np.arange(len(here)), counts)
+        long = np.flatnonzero((sizes > per)[at])
+        wanted = rows[at[long], per:]
         found = codes[start[long][:, None] + np.arange(per, longest)]
         wrong = ((wanted != found) & (wanted > 0)).any(axis=1)
         start, which = np.delete(start, long[wrong]), np.delete(which, long[wrong])
@@ -176,7 +182,7 @@ def encode_words(words: list[str], vocab: Vocabulary) -> tuple[np.ndarray, np.nd
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     first = np.cumsum(lengths + 1) - lengths - 1
     text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), dtype=np.uint32)
-    start, piece = occurrences(text, vocab.texts)
+    start, piece = occurrences(text, vocab.letters)
 
     longest = int(lengths.max(initial=0))
     inside = (np.arange(len(text)) - np.repeat(first, lengths + 1)).astype(np.uint16 if longest < 1 << 16 else np.int64)
