@@ -75,7 +75,7 @@ def _plan_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None = None,
-                max_repeats: float = 3.0, shard_words: int = 250_000_000,
+                max_repeats: float = 3.0, shard_words: int = 50_000_000, min_shards: int = 64,
                 block_words: int = 1_000_000, min_blocks: int = 4096, seed: int = 0) -> DataFrame:
     """One row for every document each time the mix takes it.
 
@@ -89,6 +89,9 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None =
     come along with their block but add nothing.  Repeated ids are taken
     together.  The result depends only on the rows and ``seed``.
 
+    A shard is one task's work later on: ``shard_words`` are about 300 MB of
+    text, and ``min_shards`` lets small mixes use many cores too.
+
     One row per source reaches the driver: a mix names its sources, so they
     are few whatever the number of documents.
     """
@@ -124,7 +127,7 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None =
     part = [last.get(i, 0) for i in range(len(names))]
     drawn = [f * b + p for f, b, p in zip(passes, blocks, part)]
 
-    shards = max(1, min(round(sum(goal) / shard_words), sum(drawn)))
+    shards = max(1, min(max(min_shards, round(sum(goal) / shard_words)), sum(drawn)))
     stretches = _plan_rows(spark, split_among_shards(drawn, shards, seed),
                            "__from_source int, shard int, __from int, __to int")
     draws = stretches.select("__from_source", "shard", F.explode(
