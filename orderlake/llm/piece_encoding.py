@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from orderlake.llm.storage import trimmed
 
 SPACE = "▁"
-BATCH_CHARS = 1_500_000  # characters encoded at once; bounds a worker's memory
+BATCH_CHARS = 1_000_000  # characters encoded at once; bounds a worker's memory
 # Private-use characters that stand for the 256 bytes of what the vocabulary lacks.
 _BYTE = [chr(0x10FF00 - 256 + b) for b in range(256)]
 _WORD = re.compile(" +[^ ]*")
@@ -258,13 +258,14 @@ def decode_ids(ids: pa.ListArray, vocab: Vocabulary) -> list[str]:
     return [data.removeprefix(b" ").decode("utf-8", "replace") for data in joined.to_pylist()]
 
 
-def slices(texts: list[str | None], limit: int) -> Iterator[slice]:
+def slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Cut a column of texts into stretches of at most ``limit`` characters, or one text."""
     first = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > limit:
+    for i, length in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
+        if size and size + length > limit:
             yield slice(first, i)
             first, size = i, 0
-        size += len(text or "")
+        size += length
     yield slice(first, len(texts))
 
 
@@ -284,10 +285,9 @@ def with_piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(SparkFiles.get(name))
         for batch in trimmed(batches):
-            texts = batch.column("text").to_pylist()
-            for part in slices(texts, BATCH_CHARS):
-                ids, ends = encode_texts(texts[part], vocab)
+            for part in slices(batch.column("text"), BATCH_CHARS):
                 rows = batch.slice(part.start, part.stop - part.start)
+                ids, ends = encode_texts(rows.column("text").to_pylist(), vocab)
                 kept = {n: rows.column(i) for i, n in enumerate(rows.schema.names)}
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_pydict(kept | {"ids": lists})

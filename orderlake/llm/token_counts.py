@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from orderlake.llm.piece_encoding import (
     BATCH_CHARS, SPACE, Vocabulary, shared_file, slices, split_words, vocabulary)
+from orderlake.llm.storage import trimmed
 
 PIECE = ""  # key of the finished piece among the characters that continue it
 
@@ -107,10 +108,10 @@ def with_token_counts(docs: DataFrame, model_file: str, unigram: bool = False) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = token_counter(SparkFiles.get(name), unigram)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            found = np.array([n for part in slices(texts, BATCH_CHARS) for n in count_batch(texts[part], counter)],
-                             dtype=np.int64)
+        for batch in trimmed(batches):
+            texts = batch.column("text")
+            found = np.array([n for part in slices(texts, BATCH_CHARS)
+                              for n in count_batch(texts[part].to_pylist(), counter)], dtype=np.int64)
             kept = {n: batch.column(n) for n in names}
             yield pa.RecordBatch.from_pydict(kept | {"n_tokens": pa.array(found)})
 
