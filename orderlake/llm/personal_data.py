@@ -27,10 +27,17 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([A-Za-z0-9._~%+-]+:[^\s/@:]+)@")
-_IBAN = re.compile(r"[^A-Za-z0-9]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[^A-Za-z0-9]{0,3}(?=([A-Z]{2})[0-9]{2})")
 _ACCOUNT = re.compile(r"(?: (?:number|no\.?))?[ :#=]{1,3}([0-9](?:[ -]?[0-9]){7,16})(?![0-9])", re.IGNORECASE)
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
+# Characters of an IBAN by country code, from the IBAN registry.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 Span = tuple[str, int, int]
 
 
@@ -51,9 +58,26 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
-def _iban(value: str) -> bool:
-    plain = value.replace(" ", "")
-    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+@cache
+def _iban_of(length: int) -> re.Pattern:
+    groups, rest = divmod(length - 4, 4)
+    tail = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}(?![A-Za-z0-9])")
+
+
+def _iban_end(text: str, start: int, country: str) -> int | None:
+    """Where the valid IBAN at ``start`` ends.
+
+    Its country prescribes the length, so capitals that follow are not taken for
+    a part of it; for codes outside the registry every length is tried.
+    """
+    lengths = [_IBAN_LENGTHS[country]] if country in _IBAN_LENGTHS else range(34, 14, -1)
+    for length in lengths:
+        if m := _iban_of(length).match(text, start):
+            plain = m[0].replace(" ", "")
+            if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return m.end()
+    return None
 
 
 def find_personal_data(text: str) -> list[Span]:
@@ -95,7 +119,8 @@ def find_personal_data(text: str) -> list[Span]:
                 candidate("login", *m.span(1), True)
         elif anchor == "iban":
             if last + 1 >= free["iban"] and (m := _IBAN.match(text, last + 1)):
-                candidate("iban", *m.span(1), _iban(m[1]))
+                if end := _iban_end(text, m.end(), m[1]):
+                    candidate("iban", m.end(), end, True)
         elif last + 1 >= free["account"] and (m := _ACCOUNT.match(text, last + 1)):
             candidate("account", *m.span(1), True)
     return [s for kind in KINDS for s in spans[kind]]
