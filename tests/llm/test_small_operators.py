@@ -23,11 +23,39 @@ def test_license_notices(spark):
     df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, licenses int")
     got = {r["doc_id"]: (r["n_licenses"], r["licenses"], r["best_license"]) for r in scan_licenses(df).collect()}
     none = (0, "", None)
-    assert got == {1: none, 2: (1, "Apache-2.0", "Apache-2.0"), 3: (1, "MIT", "MIT"), 4: none, 5: none, 6: none,
+    assert got == {1: (1, "MIT", "MIT"), 2: (1, "Apache-2.0", "Apache-2.0"), 3: (1, "MIT", "MIT"), 4: none, 5: none, 6: none,
                    7: none, 8: (2, "CC-BY-4.0,MIT", "CC-BY-4.0")}
     assert scan_licenses(df.limit(0)).count() == 0
 
 
+def test_notices_within_other_text_and_close_relatives(spark):
+    header = ("/* {0}. This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+              " General Public License as published by the Free Software Foundation; either version {1} of the License,"
+              " or (at your option) any later version. See the GNU General Public License for more details. */")
+    bsd = ("Copyright 2020 X. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n\n* Redistributions of source"
+           " code must retain the above copyright notice, this\nlist of conditions and the following disclaimer.\n\n"
+           "* Redistributions in binary form must reproduce the above copyright notice,\nthis list of conditions and the"
+           " following disclaimer in the documentation\nand/or other materials provided with the distribution.\n\n")
+    third = ("* Neither the name of X nor the names of its\ncontributors may be used to endorse or promote products"
+             " derived from\nthis software without specific prior written permission.\n\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" and more."
+    cases = [
+        ("Copyright 2020 X. Released under the MIT License. All rights reserved.", "MIT"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
+         " distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        (header.format("X", 2), "GPL-2.0"), (header.format("X", 3), "GPL-3.0"),
+        (header.format("X", 2) + " word" * 50 + header.format("Y", 3), "GPL-2.0,GPL-3.0"),
+        (bsd + end, "BSD-2-Clause"), (bsd + third + end, "BSD-3-Clause"),
+        ("Text that is licensed under the GNU General Public License, version 2, as a whole.", "GPL-2.0"),
+        ("Pictures: licensed under CC BY-NC-SA 3.0, code: released under the MIT license.", "CC-BY-NC-SA-3.0,MIT"),
+        ("Released under the moon, the license of the public was general.", ""),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in scan_licenses(df).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_lookup_table_is_even_and_stable():
     names = [f"s{i}" for i in range(10)]
     full, fewer = lookup_table(names, 1009), lookup_table(names[:-1], 1009)
