@@ -5,7 +5,8 @@ level's random direction, at the median of a sample.  A query enters all
 trees at once.  One priority queue holds every branch not yet taken, ordered by
 how far the query lies from it, and the nearest is followed next until the
 leaves reached hold a given share of all vectors.  Those candidates are scored
-exactly.
+exactly.  Copies of one vector are indexed once, so that they take no share from
+the others.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlake.llm.storage import stored
+
 BRANCH_LEVELS = 3  # leaves below one node at this level are searched by one task
 BLOCK = 20_000  # vectors, and queries, that one task compares at once
 
@@ -67,8 +70,8 @@ class Forest:
         """Leaves (tree, leaf), nearest first, until they hold ``share`` of all vectors per tree."""
         along = (self.directions @ unit).tolist()
         queue = [(0.0, t, 1, 0) for t in range(len(along))]
-        found, held, wanted = [], 0.0, share * len(along)
-        while queue and held < wanted:
+        found, held, wanted = [], [0.0] * len(along), share * len(along)
+        while queue and sum(held) < wanted:
             far, t, node, level = heapq.heappop(queue)
             while level < self.depth:
                 gap = along[t][level] - self.medians[t, node]
@@ -76,7 +79,7 @@ class Forest:
                 heapq.heappush(queue, (far + gap * gap, t, near ^ 1, level + 1))
                 node, level = near, level + 1
             found.append((t, node - (1 << self.depth)))
-            held += self.shares[found[-1]]
+            held[t] += self.shares[found[-1]]
         return found
 
 
@@ -97,6 +100,17 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
+def distinct_vectors(rows: DataFrame, n_ids: int) -> DataFrame:
+    """Every different ``embedding`` once, with the ``n_ids`` least ids that have it.
+
+    ``vec_id`` is the least, ``copies`` holds the others.
+    """
+    by_id = Window.partitionBy("embedding").orderBy("vec_id")
+    least = rows.withColumn("__rank", F.dense_rank().over(by_id)).where(F.col("__rank") <= n_ids)
+    ids = least.groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
+    return ids.select(F.col("ids")[0].alias("vec_id"), F.slice("ids", 2, n_ids).alias("copies"), "embedding")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = 4, depth: int = 8,
                        search_share: float = 0.45, sample_size: int = 20_000, seed: int = 0) -> DataFrame:
     """The ``k`` nearest vectors found for each query row, by largest cosine.
@@ -108,21 +122,22 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = 4,
     of another length than most of the sample take no part.
 
     The trees are fitted to at most ``sample_size`` vectors, the only ones that
-    reach the driver; all vectors are indexed.  ``search_share`` trades work
-    for recall: data without clusters needs nearly half of all vectors for a
+    reach the driver; all vectors are indexed.  ``search_share``, of the different
+    vectors, trades work for recall: data without clusters needs nearly half of all vectors for a
     recall over 0.9, clustered data far less.
     """
     rows = usable_vectors(vectors)
     columns = "query_id long, rank int, vec_id long, score double"
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_size).collect()
+    different = stored(distinct_vectors(rows, k + 1), "neighbours")
+    sample = different.select("vec_id", "embedding").orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_size).collect()
     if not sample:
         return vectors.sparkSession.createDataFrame([], columns)
     sizes = np.array([len(r["embedding"]) for r in sample])
     dim = int(np.bincount(sizes).argmax())
     forest = Forest.fit(_unit(np.array([r["embedding"] for r in sample if len(r["embedding"]) == dim])),
                         trees, depth, seed)
-    rows = rows.where(F.size("embedding") == dim)
-    queries = rows.where(is_query)
+    queries = rows.where(is_query).where(F.size("embedding") == dim)
+    rows = different.where(F.size("embedding") == dim)
     below = max(forest.depth - BRANCH_LEVELS, 0)
     branches = 1 << (forest.depth - below)
     # Blocks keep what one task compares bounded, however many rows a branch gets.
@@ -144,7 +159,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = 4,
                         "row_block": pa.array((ids % row_blocks[t, branch]).astype(np.int32)),
                         "query_block": pa.array(np.full(len(ids), q, dtype=np.int32)),
                         "leaf": pa.array((leaf & ((1 << below) - 1)).astype(np.int32)),
-                        "vec_id": batch.column("vec_id"), "embedding": batch.column("embedding")})
+                        "vec_id": batch.column("vec_id"), "copies": batch.column("copies"),
+                        "embedding": batch.column("embedding")})
 
     def place_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,21 +187,27 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = 4,
             leaf, ids = there["leaf"].to_numpy(), there["vec_id"].to_numpy()
             all_, asked = _matrix(there["embedding"], dim), _matrix(wanted["embedding"], dim)
             norms = np.sqrt((all_ * all_).sum(axis=1))
+            copies = there["copies"].combine_chunks()
             for query, vector, leaves in zip(wanted["query_id"].to_pylist(), asked, wanted["leaves"].to_pylist()):
                 open_ = np.zeros(1 << below, dtype=bool)
                 open_[leaves] = True
-                at = np.flatnonzero(open_[leaf] & (ids != query))
+                at = np.flatnonzero(open_[leaf])
                 # Summed row by row, so equal vectors get equal scores.
                 cosine = (all_[at] * vector).sum(axis=1) / (norms[at] * np.sqrt((vector * vector).sum()))
-                best = np.lexsort((ids[at], -cosine))[:k] if len(at) <= 4 * k else _top(cosine, ids[at], k)
-                for column, values in zip(out, ([query] * len(best), ids[at[best]], cosine[best])):
-                    column.extend(values)
+                # One vector more than wanted, as the query's own may have no other id.
+                best = _top(cosine, ids[at], min(k + 1, len(at))) if len(at) else at
+                found = [(-c, i) for c, first, more in zip(cosine[best].tolist(), ids[at[best]].tolist(),
+                                                           copies.take(pa.array(at[best])).to_pylist())
+                         for i in (first, *more) if i != query]
+                for less, i in sorted(found)[:k]:
+                    for column, value in zip(out, (query, i, -less)):
+                        column.append(value)
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()),
                          "score": pa.array(out[2], pa.float64())})
 
     keys = ["cell", "row_block", "query_block"]
     placed = "cell int, row_block int, query_block int, "
-    there = rows.mapInArrow(place_rows, placed + "leaf int, vec_id long, embedding array<double>")
+    there = rows.mapInArrow(place_rows, placed + "leaf int, vec_id long, copies array<long>, embedding array<double>")
     wanted = queries.mapInArrow(place_queries, placed + "leaves array<int>, query_id long, embedding array<double>")
     found = there.groupBy(*keys).cogroup(wanted.groupBy(*keys)).applyInArrow(
         score, "query_id long, vec_id long, score double")

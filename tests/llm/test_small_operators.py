@@ -107,6 +107,21 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert hits >= 0.9 * 5 * len(got)
 
 
+def test_copies_of_one_vector_take_no_share_of_the_search(spark):
+    vectors = np.random.default_rng(1).normal(size=(500, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = []
+    for copies in ([], [(i, rows[7][1]) for i in range(500, 3000)]):
+        df = spark.createDataFrame(rows + copies, "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_neighbours(df, F.col("vec_id").between(10, 200), search_share=0.15).collect():
+            got.setdefault(r["query_id"], set()).add(r["vec_id"])
+        found.append(got)
+    alone, crowded = found
+    others = [q for q in alone if 7 not in alone[q]]
+    assert len(others) > 150 and all(crowded[q] == alone[q] for q in others)
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (50, [0.0, 2.0])], "vec_id long, embedding array<double>")
     got = nearest_neighbours(df, F.col("vec_id") % 50 == 0, search_share=1.0).collect()
