@@ -35,6 +35,7 @@ class Forest:
     directions: np.ndarray
     medians: np.ndarray
     shares: np.ndarray  # of the sample, per tree and leaf
+    sampled: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int) -> Forest:
@@ -42,7 +43,8 @@ class Forest:
         rng = np.random.default_rng(seed)
         depth = min(depth, sample.shape[1])
         directions = np.stack([np.linalg.qr(rng.normal(size=(sample.shape[1], depth)))[0].T for _ in range(trees)])
-        forest = cls(directions, np.zeros((trees, 1 << depth)), np.zeros((trees, 1 << depth)))
+        forest = cls(directions, np.zeros((trees, 1 << depth)), np.zeros((trees, 1 << depth)),
+                     len(sample))
         for t in range(trees):
             node = np.ones(len(sample), dtype=np.int64)
             for level in range(depth):
@@ -66,12 +68,15 @@ class Forest:
                 node[t] = 2 * node[t] + (units @ directions[level] >= self.medians[t, node[t]])
         return node - (1 << self.depth)
 
-    def search(self, unit: np.ndarray, share: float) -> list[tuple[int, int]]:
-        """Leaves (tree, leaf), nearest first, until they hold ``share`` of all vectors per tree."""
+    def search(self, unit: np.ndarray, share: float, least: int) -> list[tuple[int, int]]:
+        """Leaves (tree, leaf), nearest first, until they hold ``share`` of all vectors per tree.
+
+        Those of one tree hold at least ``least`` vectors, or all leaves are returned.
+        """
         along = (self.directions @ unit).tolist()
         queue = [(0.0, t, 1, 0) for t in range(len(along))]
         found, held, wanted = [], [0.0] * len(along), share * len(along)
-        while queue and sum(held) < wanted:
+        while queue and (sum(held) < wanted or round(max(held) * self.sampled) < least):
             far, t, node, level = heapq.heappop(queue)
             while level < self.depth:
                 gap = along[t][level] - self.medians[t, node]
@@ -169,7 +174,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = 4,
             units = _unit(_matrix(batch.column("embedding"), dim))
             for i, (vec_id, unit) in enumerate(zip(batch.column("vec_id").to_pylist(), units)):
                 cells: dict[tuple[int, int], list[int]] = {}
-                for t, leaf in forest.search(unit, search_share):
+                for t, leaf in forest.search(unit, search_share, k + 1):
                     cells.setdefault((t, int(leaf) >> below), []).append(int(leaf) & ((1 << below) - 1))
                 out = [(t * branches + b, r, leaves) for (t, b), leaves in cells.items()
                        for r in range(row_blocks[t, b])]

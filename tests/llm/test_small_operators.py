@@ -124,6 +124,8 @@ def test_copies_of_one_vector_take_no_share_of_the_search(spark):
 
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (50, [0.0, 2.0])], "vec_id long, embedding array<double>")
-    got = nearest_neighbours(df, F.col("vec_id") % 50 == 0, search_share=1.0).collect()
-    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [(0, 1, 1), (0, 2, 50), (50, 1, 1), (50, 2, 0)]
+    for share in ({"search_share": 1.0}, {}):
+        got = nearest_neighbours(df, F.col("vec_id") % 50 == 0, **share).collect()
+        assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [
+            (0, 1, 1), (0, 2, 50), (50, 1, 1), (50, 2, 0)]
     assert nearest_neighbours(df.limit(0), F.col("vec_id") == 0).count() == 0
