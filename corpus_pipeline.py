@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from orderlake.llm.mixing import mix_sources, shuffled_shards
 from orderlake.llm.personal_data import redact_documents
-from orderlake.llm.piece_encoding import with_piece_ids
+from orderlake.llm.piece_encoding import with_decoded_text, with_piece_ids
 from orderlake.llm.quality import with_host_verdicts, with_text_rules
 from orderlake.llm.queries import one_two_three, piece_model
 from orderlake.llm.simhash import near_duplicate_groups
@@ -53,8 +53,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' SentencePiece ids instead of their texts."""
-    return with_piece_ids(docs, piece_model()).drop("text")
+    """The documents' SentencePiece ids instead of their texts, and whether they decode to these."""
+    back = with_decoded_text(with_piece_ids(docs, piece_model()), piece_model(), "__decoded")
+    # The encoding marks spaces with U+2581, so that character comes back as a space.
+    same = F.col("__decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
+    return back.withColumn("round_trip", same).drop("text", "__decoded")
 
 
 STAGES = [

@@ -32,3 +32,4 @@ def test_stages(spark):
     assert counts[1] == counts[0] - 3 and {1, 2, 3} & set(text["near-duplicates"]) == {1}
     assert counts[2] == counts[1] and text["personal data"][7].endswith(" <email>")
     assert "ids" in docs.columns and "text" not in docs.columns and counts[4] == counts[3] > 0
+    assert all(r["round_trip"] for r in docs.collect())
