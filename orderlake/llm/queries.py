@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.collocations import phrase_collocations
+from orderlake.llm.decontamination import with_benchmark_hits
 from orderlake.llm.licenses import scan_licenses
+from orderlake.llm.manifest import folded, leaf_hash, with_manifest
 from orderlake.llm.mixing import mix_sources, word_count
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.personal_data import with_personal_data
@@ -107,3 +110,35 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return phrase_collocations(_documents(spark, tables_dir, "lang", "text"))
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the manifest, checked after some rows were changed.
+
+    ``n_chars`` is one too high in the rows whose id has a checksum divisible by
+    seven.  These, and only these, must no longer lead to the root.
+    """
+    docs = _documents(spark, tables_dir, "doc_id", "source", "lang", "n_chars", "text")
+    row = lambda n_chars: leaf_hash(*map(F.col, ["doc_id", "source", "lang"]), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", row(F.col("n_chars")).alias("leaf"),
+                         F.when(changed, row(F.col("n_chars") + 1)).alias("changed_leaf"))
+    proven = with_manifest(leaves).withColumn("folded_root", folded(F.coalesce("changed_leaf", "leaf"), F.col("witness")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("witness.hash", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stem from benchmark items, and from which."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = with_benchmark_hits(_documents(spark, tables_dir, "doc_id", "text"), benchmark)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,18 @@ def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
+def stretches(sizes: Iterable[int | None], limit: int) -> Iterator[slice]:
+    """Cut rows of the given sizes into stretches of at most ``limit`` together, or one row."""
+    first = total = i = 0
+    for i, size in enumerate(sizes, 1):
+        if i - 1 > first and total + (size or 0) > limit:
+            yield slice(first, i - 1)
+            first, total = i - 1, 0
+        total += size or 0
+    if i > first:
+        yield slice(first, i)
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row.
 
