@@ -1,8 +1,8 @@
 """Parquet and CSV files.
 
 Writes replace their target.  ``replace_parquet`` first materialises the new
-table in a folder of its own, moves it into the target's place and deletes the
-old table last, so one complete table exists whatever step fails.
+table in a folder of its own and commits it by renaming that folder.  Whatever
+step a job is stopped at, one complete table exists, and ``open_parquet`` finds it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from orderlake.functions.timestamps import ntz_from_epoch_micros
 
 log = logging.getLogger("orderlake")
 
+READY = ".__ready"  # ends the name of a complete table that is to take another's place
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -57,33 +59,68 @@ def write_parquet(df: DataFrame, path: str, label: str | None = None) -> int:
     return rows
 
 
+def _put_in_place(spark: SparkSession, path: str) -> str | None:
+    """Move the finished table beside ``path`` to it; return where the old one went, if any."""
+    old = f"{path}.__old-{uuid.uuid4().hex}"
+    existed = path_exists(spark, path)
+    if existed:
+        move_folder(spark, path, old)
+    try:
+        move_folder(spark, path + READY, path)
+    except Exception:
+        if existed:
+            move_folder(spark, old, path)
+        raise
+    return old if existed else None
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of the table at ``path`` that was stopped after its commit.
+
+    If an old table had been moved aside by then, that copy stays beside ``path`` until
+    somebody removes it.
+    """
+    path = path.rstrip("/")
+    if path_exists(spark, path + READY):
+        log.warning("finishing a stopped replacement of %s", path)
+        old = _put_in_place(spark, path)
+        if old:
+            remove_own_folder(spark, old)
+        spark.catalog.refreshByPath(path)
+
+
+def open_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that :func:`replace_parquet` maintains, also after a stopped replacement."""
+    finish_replacement(spark, path)
+    return spark.read.parquet(path)
+
+
 def replace_parquet(
     spark: SparkSession, df: DataFrame, path: str, label: str | None = None
 ) -> int:
     """Replace the table at ``path`` with ``df`` only once ``df`` is complete.
 
-    ``df`` may read ``path`` itself (an in-place rewrite).  It is written once,
-    to a folder beside ``path``.  The old table is then moved aside, the new one
-    takes its place, and the old one is deleted.  If the new table cannot be
-    moved, the old one is moved back.
+    ``df`` may read ``path`` itself (an in-place rewrite).  It is written once, to
+    a folder beside ``path``.  Renaming that folder to ``path`` plus ``READY`` is the commit.
+    The old table is then moved aside, the new one takes its place, and
+    the old one is deleted.  A job stopped before the commit leaves the old table as
+    it was; one stopped later leaves the new one to be put in place by the next
+    :func:`open_parquet`, :func:`finish_replacement` or replacement.  A step that
+    fails is undone.  One job at a time may replace a table.
     """
     path = path.rstrip("/")
-    run = uuid.uuid4().hex
-    staging, old = f"{path}.__staging-{run}", f"{path}.__old-{run}"
+    own = staging = f"{path}.__staging-{uuid.uuid4().hex}"
     try:
         rows = write_parquet(df, staging, label=f"{label or 'parquet'} (staged)")
-        existed = path_exists(spark, path)
-        if existed:
-            move_folder(spark, path, old)
-        try:
-            move_folder(spark, staging, path)
-        except Exception:
-            if existed:
-                move_folder(spark, old, path)
-            raise
-    finally:
-        remove_own_folder(spark, staging)
-    remove_own_folder(spark, old)
+        finish_replacement(spark, path)
+        move_folder(spark, staging, path + READY)
+        own = path + READY
+        old = _put_in_place(spark, path)
+    except Exception:
+        remove_own_folder(spark, own)
+        raise
+    if old:
+        remove_own_folder(spark, old)
     spark.catalog.refreshByPath(path)
     log.info("%s: replaced %s with %d rows", label or "parquet", path, rows)
     return rows
@@ -93,7 +130,7 @@ def rewrite_parquet(
     spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame]
 ) -> int:
     """Transform the table at ``path`` and store the result at the same path."""
-    return replace_parquet(spark, transform(spark.read.parquet(path)), path, label="rewrite")
+    return replace_parquet(spark, transform(open_parquet(spark, path)), path, label="rewrite")
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.files import write_parquet
+from orderlake.sources.files import open_parquet, write_parquet
 from orderlake.sources.jdbc import read_jdbc, write_jdbc_replace
 
 log = logging.getLogger("orderlake")
@@ -57,7 +57,7 @@ def load_warehouse(df: DataFrame, target: ParquetTable | JdbcTable) -> int:
 def read_warehouse(spark: SparkSession, target: ParquetTable | JdbcTable) -> DataFrame:
     """The whole warehouse table."""
     if isinstance(target, ParquetTable):
-        return spark.read.parquet(target.path)
+        return open_parquet(spark, target.path)
     return read_jdbc(spark, target.url, target.table, target.properties, **target.read_options)
 
 

@@ -31,7 +31,7 @@ def test_failed_rewrite_keeps_the_original(spark, scratch):
     assert [n for n in os.listdir(scratch) if "staging" in n] == []
 
 
-@pytest.mark.parametrize("failing_step", [1, 2])
+@pytest.mark.parametrize("failing_step", [1, 2, 3])
 def test_failed_move_leaves_one_complete_table(spark, scratch, monkeypatch, failing_step):
     path = os.path.join(scratch, "t")
     spark.range(5).write.parquet(path)
@@ -50,6 +50,38 @@ def test_failed_move_leaves_one_complete_table(spark, scratch, monkeypatch, fail
     assert os.listdir(scratch) == ["t"]
 
 
+class Killed(BaseException):
+    """Ends a job the way a lost driver does: no error handling runs."""
+
+
+@pytest.mark.parametrize("steps_done", range(6))
+def test_job_stopped_after_any_step_leaves_a_complete_table(spark, scratch, monkeypatch, steps_done):
+    path, done = os.path.join(scratch, "t"), []
+    spark.range(5).write.parquet(path)
+
+    def until_killed(step):
+        def run(*args, **kwargs):
+            if len(done) == steps_done:
+                raise Killed
+            result = step(*args, **kwargs)
+            done.append(step.__name__)
+            return result
+        return run
+
+    with monkeypatch.context() as m:
+        for name in ("write_parquet", "move_folder", "remove_own_folder"):
+            m.setattr(files, name, until_killed(getattr(files, name)))
+        if steps_done < 5:
+            with pytest.raises(Killed):
+                replace_parquet(spark, spark.range(7), path)
+        else:
+            replace_parquet(spark, spark.range(7), path)
+    committed = done.count("move_folder") > 0
+    assert files.open_parquet(spark, path).count() == (7 if committed else 5)
+    assert rewrite_parquet(spark, path, lambda df: df.union(df)) == (14 if committed else 10)
+    assert spark.read.parquet(path).count() == (14 if committed else 10)
+
+
 def test_in_place_rewrite(spark, scratch):
     path = os.path.join(scratch, "t")
     spark.range(4).write.parquet(path)
