@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy
 from orderlake.operators.upsert import merge_extracts
 from orderlake.plans.ingest import DATASET_COLUMNS, output_columns, parse_landed
 from orderlake.plans.report import MEASURE, PERSON, STATE
-from orderlake.sources.files import path_exists, replace_parquet
+from orderlake.sources.files import open_parquet, path_exists, replace_parquet
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,13 +52,15 @@ def start_ingest_stream(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    extra_columns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each newly landed file's records to the raw table of ``dataset``.
 
     ``landing`` is a stream of landing-table rows (one row per file).  A
     file name seen before is dropped by streaming deduplication, whose state
     (one entry per file) is kept in the checkpoint.  Each batch keeps all of its
-    files' header columns; :func:`read_ingested` reads them as one table.
+    files' header columns, and ``extra_columns`` even if no file has them;
+    :func:`read_ingested` reads the batches as one table.
     Records with too many fields go to ``quarantine_path``.
     """
     files = landing.where(F.col("dataset") == dataset).dropDuplicates(["file_name"])
@@ -64,7 +68,7 @@ def start_ingest_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            columns = output_columns(batch.sparkSession, batch, dataset)
+            columns = output_columns(batch.sparkSession, batch, dataset, extra_columns)
             rows, bad = parse_landed(batch, dataset, columns)
             rows.write.mode("overwrite").parquet(batch_dir(table_path, batch_id))
             bad.write.mode("overwrite").parquet(batch_dir(quarantine_path, batch_id))
@@ -183,7 +187,7 @@ def start_upsert_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = merge_extracts(spark.read.parquet(table_path), clean_orders(batch))
+        merged = merge_extracts(open_parquet(spark, table_path), clean_orders(batch))
         replace_parquet(spark, merged, table_path, "orders")
 
     return _start(updates.writeStream.foreachBatch(write_batch), checkpoint, available_now)

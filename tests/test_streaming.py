@@ -148,10 +148,10 @@ def test_ingest_stream_handles_each_file_once(spark, scratch):
     table, quarantine = os.path.join(scratch, "raw"), os.path.join(scratch, "q")
     run_arrivals(
         spark, scratch, [[f1], [f2, f3], [f1, f4]], schema,
-        lambda s, ck: jobs.start_ingest_stream(s, "customers", table, quarantine, ck),
+        lambda s, ck: jobs.start_ingest_stream(s, "customers", table, quarantine, ck, extra_columns=["unseen"]),
     )
     cols = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
-            "customer_state", "channel"]
+            "customer_state", "channel", "unseen"]
     expected, bad = parse_landed(spark.createDataFrame([f1, f2, f3, f4], schema), "customers", cols)
     assert jobs.read_ingested(spark, table, "customers").columns == cols
     assert rows(jobs.read_ingested(spark, table, "customers")) == rows(expected)
