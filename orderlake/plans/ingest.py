@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from orderlake.sources.csv_files import read_csv_files
+from orderlake.sources.csv_files import scan_csv_files
 from orderlake.sources.csv_text import bind_by_header, csv_records, header_names, malformed_records
 from orderlake.sources.files import replace_parquet
 
@@ -56,6 +56,12 @@ def parse_landed(
     return bind_by_header(records, columns), malformed_records(records)
 
 
+def landed_records(files: DataFrame, dataset: str) -> DataFrame:
+    """A dataset's records in their usual columns, each with the ``written_at`` of its file."""
+    of_dataset = files.where(F.col("dataset") == dataset).select("file_name", "content", "written_at")
+    return bind_by_header(csv_records(of_dataset), DATASET_COLUMNS[dataset], keep=("written_at",))
+
+
 def quarantine_all(files: DataFrame) -> DataFrame:
     """Records with more fields than their file's header, over every file."""
     return malformed_records(csv_records(files.select("file_name", "content")))
@@ -102,11 +108,22 @@ def ingest_csv_files(
     dataset: str,
     table_path: str,
     quarantine_path: str,
-    extra_columns: Sequence[str] | None = None,
+    extra_columns: Sequence[str] = (),
+    quoted_line_breaks: bool = True,
 ) -> IngestResult:
-    """Parse the CSV export files under ``path`` into a raw Parquet table.
+    """Read the CSV export files under ``path`` into a raw Parquet table, replacing it.
 
-    The same as :func:`ingest_dataset` for files on disk or object storage.
+    Columns, missing values and quarantine are those of :func:`ingest_dataset`, but the quarantine
+    holds the text of each bad record instead of its line number.  Set
+    ``quoted_line_breaks`` to False for exports whose fields hold none: then every file is
+    split among tasks, whatever its size.  Nothing is cached.
     """
-    files = read_csv_files(spark, path, dataset)
-    return ingest_dataset(spark, files, dataset, table_path, quarantine_path, extra_columns)
+    base = list(DATASET_COLUMNS[dataset])
+    rows, bad = scan_csv_files(spark, path, base, quoted_line_breaks)
+    missing = sorted(set(extra_columns) - set(rows.columns))
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in missing})
+    rows = rows.select(*base, *sorted(set(rows.columns) - set(base)))
+    n = replace_parquet(spark, rows, table_path, label=f"ingest {dataset}")
+    q = replace_parquet(spark, bad, quarantine_path, label=f"quarantine {dataset}")
+    log.info("ingest %s: %d rows, %d records with too many fields quarantined", dataset, n, q)
+    return IngestResult(n, q, table_path, quarantine_path)

@@ -43,7 +43,8 @@ FIELD_PATTERN = rf"({_QUOTED}|{_PLAIN}|),"
 _UNQUOTE_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
-def _split_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
@@ -137,7 +138,7 @@ def _split_files(files: DataFrame, content: str) -> DataFrame:
         ),
     )
     return per_file.select(
-        *others, _split_fields(F.col("__header_text")).alias("header"), numbered.alias("__records")
+        *others, split_fields(F.col("__header_text")).alias("header"), numbered.alias("__records")
     )
 
 
@@ -157,15 +158,16 @@ def csv_records(files: DataFrame, content: str = "content") -> DataFrame:
         *others,
         F.col("__r.line_number").alias("line_number"),
         "header",
-        _split_fields(F.col("__r.text")).alias("fields"),
+        split_fields(F.col("__r.text")).alias("fields"),
     )
 
 
-def bind_by_header(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def bind_by_header(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Rows with at most as many fields as the header, bound to ``columns`` by name.
 
     A column the file lacks, or a field past the end of a short record, is
-    NULL; missing-value tokens are NULL.  All values stay text.
+    NULL; missing-value tokens are NULL.  All values stay text.  Columns of the
+    file itself that are named in ``keep`` follow as they are.
     """
     ok = records.where(F.size("fields") <= F.size("header"))
 
@@ -173,7 +175,7 @@ def bind_by_header(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
         return null_if_missing(F.when(idx > 0, F.try_element_at(F.col("fields"), idx)))
 
-    return ok.select(*[bound(c).alias(c) for c in columns])
+    return ok.select(*[bound(c).alias(c) for c in columns], *keep)
 
 
 def malformed_records(records: DataFrame, file_name: str = "file_name") -> DataFrame:
@@ -191,7 +193,7 @@ def header_names(files: DataFrame, content: str = "content") -> DataFrame:
     Only each file's first record is matched, not the whole content.
     """
     first = F.regexp_extract(F.col(content), r"^(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1)
-    header = _split_fields(F.regexp_replace(first, r"\r?\n\z", ""))
+    header = split_fields(F.regexp_replace(first, r"\r?\n\z", ""))
     return (
         files.select(F.explode(header).alias("name"))
         .where(F.length("name") > 0)
