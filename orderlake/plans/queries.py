@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import (
     bad_timestamps,
@@ -20,9 +21,13 @@ from orderlake.operators.cleaning import (
     timestamp_audit,
 )
 from orderlake.operators.enrich import duplicate_customer_ids, enrich_orders, orphan_orders
+from orderlake.operators.status_history import order_status_history
 from orderlake.operators.upsert import MERGED_COLUMNS, merge_extracts, upsert_order_extracts
 from orderlake.plans import report as rpt
-from orderlake.plans.ingest import ingest_dataset, quarantine_all
+from orderlake.plans.cohorts import customer_cohorts
+from orderlake.plans.ingest import ingest_dataset, landed_records, quarantine_all
+from orderlake.plans.join_balance import join_balance
+from orderlake.plans.landing_history import state_report_history
 from orderlake.plans.pipeline import build_warehouse, orders_etl_run
 from orderlake.plans.tables import read_table
 from orderlake.session import new_run_dir
@@ -253,6 +258,40 @@ def landed_files_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.report
 
 
+# Histories ------------------------------------------------------------------
+
+
+def order_statuses_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status of every order and the time span in which it held."""
+    return order_status_history(
+        _orders(spark, tables_dir), clean_orders(read_table(spark, tables_dir, "order_updates")))
+
+
+def purchases_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons who buy again, by month of first purchase and months since then."""
+    return customer_cohorts(_warehouse_table(spark, tables_dir, "customer_cohorts"))
+
+
+def _landed_backlog(spark: SparkSession, tables_dir: str, run: str) -> tuple[str, str]:
+    """Cleaned orders and customers of the backlog files, stored with their files' landing times."""
+    files = read_table(spark, tables_dir, "backlog_files")
+    paths = f"{run}/orders", f"{run}/customers"
+    replace_parquet(spark, clean_orders(landed_records(files, "orders")), paths[0], "backlog orders")
+    replace_parquet(spark, clean_customers(landed_records(files, "customers")), paths[1], "backlog customers")
+    return paths
+
+
+def state_report_by_landing_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state report as it stood at the end of every day on which files landed."""
+    orders, customers = _landed_backlog(spark, tables_dir, new_run_dir(spark, "state_report_history"))
+    days = read_table(spark, tables_dir, "backlog_files").select(F.to_date("written_at").alias("report_date"))
+    return state_report_history(spark.read.parquet(orders), spark.read.parquet(customers), days.distinct())
+
+
+def backlog_join_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per task of the enrich join over the backlog, in which one account holds a third of all orders."""
+    run = new_run_dir(spark, "join_balance")
+    return join_balance(spark, *_landed_backlog(spark, tables_dir, run), f"{run}/balance")
 
 
 # Punctuality and volume ------------------------------------------------------

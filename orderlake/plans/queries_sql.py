@@ -215,3 +215,30 @@ WITH o AS ({_clean_orders_cte()})
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
        order_status, count(DISTINCT order_id) AS orders
 FROM o GROUP BY 1, 2"""
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH rows_ AS (
+  SELECT order_id, NULL::TIMESTAMP AS moment, NULL::VARCHAR AS file, order_status FROM ({_clean_orders_cte()})
+  UNION ALL
+  SELECT order_id, extracted_at, source_file, order_status
+  FROM ({_clean_orders_cte('order_updates', extra=', extracted_at, source_file')})),
+moments AS (
+  SELECT order_id, moment, order_status FROM rows_
+  QUALIFY row_number() OVER (PARTITION BY order_id, moment ORDER BY file DESC NULLS LAST, order_status DESC NULLS LAST) = 1),
+changes AS (
+  SELECT * FROM moments WINDOW w AS (PARTITION BY order_id ORDER BY moment NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER w)
+SELECT order_id, row_number() OVER w AS version, order_status, moment AS valid_from, lead(moment) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY moment NULLS FIRST)"""
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH {_ENRICHED_CTE},
+bought AS (
+  SELECT DISTINCT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp)::DATE AS month
+  FROM merged WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+firsts AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_after,
+       count(*) AS active_customers, any_value(cohort_size) AS cohort_size
+FROM bought JOIN firsts USING (person) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, date_diff('month', cohort_month, month)"""

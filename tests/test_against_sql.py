@@ -30,6 +30,8 @@ CASES = [
     (q.state_report_with_extracts, s.STATE_REPORT_WITH_EXTRACTS_SQL),
     (q.delivery_delay_per_state, s.DELIVERY_DELAY_BY_STATE_SQL),
     (q.monthly_orders_per_status, s.MONTHLY_ORDERS_BY_STATUS_SQL),
+    (q.order_statuses_over_time, s.ORDER_STATUS_HISTORY_SQL),
+    (q.purchases_by_cohort, s.CUSTOMER_COHORTS_SQL),
 ]
 
 
