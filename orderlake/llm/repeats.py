@@ -167,12 +167,13 @@ def _merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
 
 
 def repeated_ranges(texts: DataFrame, keep_first: bool = False, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
-    """Byte ranges ``(doc, row, start, end)`` of ``texts(doc, row, data)`` that are repeated.
+    """Byte ranges ``(doc, row, start, end)`` of ``texts(doc, row, data, ...)`` that are repeated.
 
     Ranges may overlap and reach over the ends of a text.  With ``keep_first``
     the copy with the least (doc, row, position) is not among them.
     """
-    found = stored(texts.mapInArrow(_anchor_rows, "doc long, row long, at long, gram long, context long"), "repeats")
+    found = stored(texts.select("doc", "row", "data").mapInArrow(
+        _anchor_rows, "doc long, row long, at long, gram long, context long"), "repeats")
     place = F.struct("doc", "row", "at")
     contexts = found.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("p"))
     contexts = stored(contexts, "repeats")
@@ -191,8 +192,8 @@ def repeated_ranges(texts: DataFrame, keep_first: bool = False, most_contexts: i
     task = F.when(F.col("kinds") <= most_contexts, F.pmod("gram", F.lit(tasks))).otherwise(-1).cast("long")
     wanted = open_.groupBy(F.col("p.doc").alias("d"), F.col("p.row").alias("r")).agg(
         F.collect_list(F.struct(F.col("p.at").alias("at"), task.alias("task"))).alias("wanted"))
-    cut = texts.join(wanted, (F.col("doc") == F.col("d")) & (F.col("row") == F.col("r"))).select(
-        "doc", "row", "data", "wanted").mapInArrow(
+    # All columns stay, so that a caller who joins the ranges to the same table shuffles it once for both.
+    cut = texts.join(wanted, (F.col("doc") == F.col("d")) & (F.col("row") == F.col("r"))).drop("d", "r").mapInArrow(
             _context_rows, "doc long, row long, first long, task long, bytes binary")
     columns = "doc long, row long, start long, end long"
     few = cut.where("task >= 0").groupBy("task").applyInArrow(lambda t: _repeated_in(t, keep_first), columns)
@@ -218,16 +219,14 @@ def without_repeats(docs: DataFrame, keep_first: bool = False, most_contexts: in
     with the least id stays.  Matches never cross documents.  NULL texts count as
     empty, and rows repeated whole count as copies of each other.
     """
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
     rest = docs.drop("text", "spans", "kept")
     names = rest.columns
-    marked = docs.select(*rest.columns, doc.alias("__doc"), F.xxhash64("doc_id", "text").alias("__row"),
-                         data.alias("__data"))
-    texts = marked.select(F.col("__doc").alias("doc"), F.col("__row").alias("row"), F.col("__data").alias("data"))
-    ranges = repeated_ranges(texts, keep_first, most_contexts).groupBy("doc", "row").agg(
-        F.collect_set(F.struct("start", "end")).alias("__spans"))
-    joined = marked.join(ranges, (F.col("__doc") == F.col("doc")) & (F.col("__row") == F.col("row")), "left")
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64("doc_id", "text").alias("row"),
+        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"), F.struct(*names).alias("rest"))
+    ranges = repeated_ranges(texts, keep_first, most_contexts).groupBy(
+        F.col("doc").alias("d"), F.col("row").alias("r")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    joined = texts.join(ranges, (F.col("doc") == F.col("d")) & (F.col("row") == F.col("r")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,4 +244,4 @@ def without_repeats(docs: DataFrame, keep_first: bool = False, most_contexts: in
     schema = rest.withColumns({
         "spans": F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"))),
         "kept": F.lit(b"")}).schema
-    return joined.select(*rest.columns, "__data", "__spans").mapInArrow(cut, schema)
+    return joined.select("rest.*", F.col("data").alias("__data"), F.col("spans").alias("__spans")).mapInArrow(cut, schema)
