@@ -7,12 +7,14 @@ right after gives the occurrences of longer phrases; these are grouped and
 counted, and only those of frequent groups go on to the next length.
 
 A row of the relation is a document, or some pieces of a long one: its words in
-order, with ``END`` where a piece ends, and a mark on each word that begins a
-frequent phrase.  Position and piece are thus the place in the row, so the merge
-reads neighbours and shuffles nothing.  What is shuffled are counts, added up in every task before.
-
-Frequent groups are recognised by their hashes in a bit set of bounded size.  A
-chance match lets an infrequent phrase through to the next count, which drops it.
+order, with ``END`` where a piece ends, how many they were at first (``n``), and a bit
+for each word that begins a frequent phrase.  Position and piece are thus the place in the row, so the merge
+reads neighbours and shuffles nothing.
+
+Groups are first counted by hash, because most phrases are rare and a number is
+all that has to be shuffled for them.  The hashes of frequent groups go into a bit set of
+bounded size.  A chance match lets a rare phrase through; the exact count of what
+remains drops it.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,112 +33,153 @@ from pyspark.sql.window import Window
 from orderlake.llm.storage import stored, stretches, trimmed
 
 END = "."  # no word holds this character
-ROW_WORDS = 10_000  # after which the pieces of a document go on in another row
-BATCH_WORDS = 500_000  # counted at once; bounds a worker's memory
+ROW_BYTES = 80_000  # after which the pieces of a document go on in another row
+BATCH_BYTES = 2_000_000  # of text merged at once; bounds a worker's memory
 MOST_BITS = 1 << 29  # of the set of frequent phrases: 64 MB
+RANKERS = 64  # tasks that share the ranking of one language
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
-_RELATION = "lang string, words array<string>, begins array<boolean>"
 
 
-def words_and_ends(text: bytes) -> list[bytes]:
+def words_and_ends(text: bytes) -> bytes:
     """Lower-cased words of a UTF-8 text in order, with ``END`` after every piece."""
-    return (text.translate(_PLAIN).replace(b".", b" . ") + b" .").split()
-
-
-def _relation(lang: pa.Array, offsets: np.ndarray, words: pa.Array, begins: np.ndarray) -> pa.RecordBatch:
-    at = pa.array(offsets, pa.int32())
-    return pa.RecordBatch.from_pydict({
-        "lang": lang, "words": pa.ListArray.from_arrays(at, words),
-        "begins": pa.ListArray.from_arrays(at, pa.array(begins))})
+    return b" ".join((text.translate(_PLAIN).replace(b".", b" . ") + b" .").split())
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(30))) * _ODD
+    values = (values ^ (values >> np.uint64(27))) * _ODD
+    return values ^ (values >> np.uint64(31))
+
+
+def _word_hashes(words: pa.StringArray, seed: int) -> np.ndarray:
+    """A hash of every word: the sum of one for each of its bytes and their places."""
+    offsets = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset:words.offset + len(words) + 1]
+    if not len(words):
+        return np.empty(0, dtype=np.uint64)
+    data = np.frombuffer(words.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]].astype(np.uint64)
+    starts = offsets[:-1] - offsets[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(offsets))
+    return _mixed(np.add.reduceat(_mixed(data + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(seed >> 1)), starts))
+
+
+class _Rows:
+    """Some rows of the relation for one language, with all their words in one array."""
+
+    def __init__(self, lang: str, n: pa.Array, texts: pa.Array, begins: list[bytes] | None) -> None:
+        lists = pc.split_pattern(texts, " ")
+        offsets = lists.offsets.to_numpy()
+        self.lang, self.n, self.words, self.ends = lang, n, lists.flatten(), offsets[1:] - offsets[0]
+        self.is_word = pc.not_equal(self.words, END).to_numpy(zero_copy_only=False)
+        self.begins = self.is_word if begins is None else np.concatenate([
+            np.unpackbits(np.frombuffer(b, dtype=np.uint8), count=n) for b, n in zip(begins, np.diff(offsets).tolist())])
+
+    def starts(self, length: int) -> np.ndarray:
+        """Where phrases of ``length`` words begin: frequent shorter ones merged with the word after them."""
+        starts = np.flatnonzero(self.begins)
+        return starts[self.is_word[starts + length - 1]]
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the language and the phrase at each start."""
+        words = self.words.dictionary_encode()
+        each = _word_hashes(words.dictionary, xxhash.xxh3_64_intdigest(self.lang))[words.indices.to_numpy()]
+        found = each[starts]
+        for i in range(1, length):
+            found = _mixed(found) + each[starts + i]
+        return found
+
+    def phrases(self, starts: np.ndarray, length: int) -> pa.DictionaryArray:
+        parts = [self.words.take(pa.array(starts + i)) for i in range(length)]
+        return pc.binary_join_element_wise(*parts, " ").dictionary_encode()
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The relation before anything is counted: every word begins a phrase."""
+    for batch in trimmed(batches):
+        for part in stretches(pc.binary_length(batch.column("text")).to_pylist(), BATCH_BYTES):
+            langs, rows = [], []
+            for lang, text in zip(batch.column("lang")[part].to_pylist(), batch.column("text")[part].to_pylist()):
+                words, first = words_and_ends(text or b""), 0
+                while first < len(words):
+                    end = words.find(b" . ", first + ROW_BYTES)
+                    end = len(words) if end < 0 else end + 2
+                    langs.append(lang)
+                    rows.append(words[first:end])
+                    first = end + 1
+            n = [len(r.split()) - r.split().count(b".") for r in rows]
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array(langs, pa.string()), "n": pa.array(n, pa.int64()),
+                "words": pa.array(rows, pa.binary()).cast(pa.string()), "begins": pa.nulls(len(rows), pa.binary())})
 
 
-def _first_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in trimmed(batches):
-        texts = batch.column("text")
-        for part in stretches(pc.binary_length(texts).to_pylist(), 8 * BATCH_WORDS):
-            split = [words_and_ends(t or b"") for t in texts[part].to_pylist()]
-            words = pa.array([w for ws in split for w in ws], pa.binary()).cast(pa.string())
-            begins = pc.not_equal(words, END).to_numpy(zero_copy_only=False)
-            documents = np.cumsum([0, *map(len, split)])
-            ends = np.flatnonzero(~begins) + 1
-            cuts = ends[np.searchsorted(ends, np.arange(ROW_WORDS, len(words), ROW_WORDS))]
-            rows = np.union1d(documents, cuts)
-            lang = batch.column("lang")[part].take(pa.array(np.searchsorted(documents, rows[:-1], "right") - 1))
-            yield _relation(lang, rows, words, begins)
-
-
-def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Documents of one language, about ``BATCH_WORDS`` words at a time."""
+def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
     for batch in trimmed(batches):
         for lang in batch.column("lang").unique().to_pylist():
             rows = batch.filter(pc.equal(batch.column("lang"), lang))
-            for part in stretches(pc.list_value_length(rows.column("words")).to_pylist(), BATCH_WORDS):
-                yield lang, rows.slice(part.start, part.stop - part.start)
-
+            for part in stretches(pc.binary_length(rows.column("words")).to_pylist(), BATCH_BYTES):
+                begins = rows.column("begins")[part].to_pylist()
+                yield _Rows(lang, rows.column("n")[part], rows.column("words")[part], None if begins[0] is None else begins)
 
-def _extended(rows: pa.RecordBatch, length: int) -> tuple[pa.Array, np.ndarray, pa.DictionaryArray]:
-    """All words, where phrases of ``length`` words begin, and these phrases.
 
-    They are the frequent phrases of one word less, merged with the word after
-    them; where a piece ends there is none.
-    """
-    words = rows.column("words").flatten()
-    starts = np.flatnonzero(rows.column("begins").flatten().to_numpy(zero_copy_only=False))
-    if length > 1:
-        starts = starts[pc.not_equal(words, END).to_numpy(zero_copy_only=False)[starts + length - 1]]
-    parts = [words.take(pa.array(starts + i)) for i in range(length)]
-    return words, starts, pc.binary_join_element_wise(*parts, " ").dictionary_encode()
+_RELATION = "lang string, n long, words string, begins binary"
 
 
-def _counts(relation: DataFrame, length: int) -> DataFrame:
-    """``(lang, phrase, count)`` of the phrases of ``length`` words."""
+def _frequent_hashes(relation: DataFrame, length: int, min_count: int) -> Broadcast:
+    """A bit set of the hashes of phrases that occur ``min_count`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, rows in _by_lang(batches):
-            _, _, phrases = _extended(rows, length)
-            n = np.bincount(phrases.indices.to_numpy(), minlength=len(phrases.dictionary))
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(n), pa.string()), "phrase": phrases.dictionary, "count": pa.array(n)})
-
-    found = relation.mapInArrow(count, "lang string, phrase string, count long")
-    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        for rows in _by_lang(batches):
+            hashes, n = np.unique(rows.hashes(rows.starts(length), length), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": n.astype(np.int64)})
 
-
-def _bit_set(frequent: DataFrame) -> np.ndarray:
-    """Bytes of a bit set that holds the hashes of ``frequent(lang, phrase)``."""
+    counted = relation.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = stored(counted.where(F.col("n") >= min_count).select("hash"), "phrases")
     bits = min(MOST_BITS, 1 << max(18, (16 * frequent.count()).bit_length()))
-    bit = F.pmod(F.xxhash64("lang", "phrase"), F.lit(bits)) + 1
+    bit = F.pmod("hash", F.lit(bits)) + 1
     packed = frequent.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     found = np.zeros((bits // 32768, 4096), dtype=np.uint8)
     for row in packed:
         found[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return found.ravel()
+    return relation.sparkSession.sparkContext.broadcast(found.ravel())
 
 
-def _semi_join(relation: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """The relation of ``length`` words: occurrences of ``frequent`` phrases alone."""
-    members = relation.sparkSession.sparkContext.broadcast(_bit_set(frequent))
+def _semi_join(relation: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
+    """The relation of ``length`` words: occurrences of frequent phrases alone."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = members.value
-        for lang, rows in _by_lang(batches):
-            words, starts, phrases = _extended(rows, length)
-            seed = xxhash.xxh64_intdigest(lang, 42)  # Spark's hash of both columns
-            hashes = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in phrases.dictionary.cast(pa.binary()).to_pylist()),
-                                 dtype=np.uint64, count=len(phrases.dictionary)) & np.uint64(8 * len(held) - 1)
-            known = (held[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            starts = starts[known[phrases.indices.to_numpy()]]
-            begins, used = np.zeros(len(words), dtype=bool), np.zeros(len(words), dtype=bool)
+        members = frequent.value
+        for rows in _by_lang(batches):
+            starts = rows.starts(length)
+            bit = rows.hashes(starts, length) & np.uint64(8 * len(members) - 1)
+            starts = starts[(members[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            begins, used = np.zeros(len(rows.words), dtype=bool), np.zeros(len(rows.words), dtype=bool)
             begins[starts] = True
             for i in range(length):
                 used[starts + i] = True
-            offsets = rows.column("words").offsets.to_numpy()
-            yield _relation(rows.column("lang"), offsets - offsets[0], pc.if_else(pa.array(used), words, END), begins)
+            ends = np.append(0, rows.ends)
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pc.if_else(pa.array(used), rows.words, END))
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([rows.lang] * len(words), pa.string()), "n": rows.n, "words": pc.binary_join(words, " "),
+                "begins": pa.array([np.packbits(begins[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
 
     return relation.mapInArrow(keep, _RELATION)
 
 
+def _counts(relation: DataFrame, length: int) -> DataFrame:
+    """``(lang, phrase, count)`` of the phrases in the relation of ``length`` words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_lang(batches):
+            phrases = rows.phrases(np.flatnonzero(rows.begins), length)
+            n = np.bincount(phrases.indices.to_numpy(), minlength=len(phrases.dictionary))
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([rows.lang] * len(n), pa.string()), "phrase": phrases.dictionary, "count": pa.array(n)})
+
+    found = relation.mapInArrow(count, "lang string, phrase string, count long")
+    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+
+
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``max_words`` words with their counts, and all words counted by language.
 
@@ -143,16 +187,16 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
     ``min_count`` times or more in ``docs(lang, text)``, and ``(lang, n)``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    relation = stored(texts.mapInArrow(_first_relation, _RELATION), "phrases")
-    words = F.size(F.filter("begins", lambda b: b)).cast("long")
-    totals = relation.groupBy("lang").agg(F.sum(words).alias("n"))
-    found = None
+    relation, found = texts.mapInArrow(_texts, _RELATION), None
     for length in range(1, max_words + 1):
-        counts = _counts(relation, length).where(F.col("count") >= min_count)
-        frequent = stored(counts.select("lang", "phrase", F.lit(length).alias("words"), "count"), "phrases")
-        found = frequent if found is None else found.union(frequent)
+        relation = _semi_join(relation, _frequent_hashes(relation, length, min_count), length)
         if length < max_words:
-            relation = stored(_semi_join(relation, frequent, length), "phrases")
+            relation = stored(relation, "phrases")
+        if length == 1:
+            totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
+        counts = _counts(relation, length).where(F.col("count") >= min_count)
+        counts = stored(counts.select("lang", "phrase", F.lit(length).alias("words"), "count"), "phrases")
+        found = counts if found is None else found.union(counts)
     return found, totals
 
 
@@ -196,7 +240,11 @@ def phrase_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10
     kept = best.join(inner, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Ranked in shares first, so that no task sorts all phrases of a language.
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKERS))).orderBy(*order)
+    first = kept.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= most)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(
+        F.col("rank") <= most)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
