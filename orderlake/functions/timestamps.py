@@ -13,7 +13,6 @@ Spark's JVM expressions and whole-stage codegen.
 
 from __future__ import annotations
 
-import datetime as _dt
 import re
 
 from pyspark.sql import Column
@@ -86,7 +85,6 @@ def parse_timestamp_as(col: Column | str, pattern: str) -> Column:
     return F.when(c.rlike(rf"^{shape}\z"), text.try_cast("timestamp_ntz"))
 
 
-_EPOCH = _dt.datetime(1970, 1, 1)
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -99,5 +97,5 @@ def ntz_from_epoch_micros(col: Column | str) -> Column:
     days = ((us - F.pmod(us, F.lit(_MICROS_PER_DAY))).cast("decimal(20,0)") / F.lit(_MICROS_PER_DAY)).cast("long")
     rem_us = (us - days * F.lit(_MICROS_PER_DAY)).cast("decimal(20,0)")
     rem_secs = (rem_us / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)")
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rem_secs)

@@ -7,7 +7,8 @@ State lives under ``state_dir``:
 * ``quarantine/<dataset>/batch=<id>`` -- their malformed records;
 * ``ledger/batch=<id>`` -- the names of the files a run handled;
 * ``warehouse/version=<n>`` -- successive versions of the merged table;
-* ``versions/version=<n>`` -- the batch ids each version includes.
+* ``versions/version=<n>`` -- the batch ids each version includes;
+* ``published/version=<n>`` -- which versions reached warehouse and report.
 
 A run parses and cleans only files whose names are not in the ledger,
 writes their records under a fresh batch id and then writes the ledger
@@ -43,9 +44,9 @@ from orderlake.operators.enrich import JOIN_KEY, enrich_orders
 from orderlake.operators.joins import DEFAULT_HOT_KEYS, HotKeyPolicy, keyed_join
 from orderlake.plans.ingest import DATASET_COLUMNS, output_columns, parse_landed
 from orderlake.plans.pipeline import PipelineResult
-from orderlake.plans.report import publish_state_report
+from orderlake.plans.report import publish_state_report, state_report
 from orderlake.sources.files import path_exists, replace_parquet, write_parquet
-from orderlake.sources.warehouse import ParquetTable, switch_table
+from orderlake.sources.warehouse import ParquetTable, read_warehouse, switch_table
 
 log = logging.getLogger("orderlake")
 
@@ -72,13 +73,17 @@ def ingest_new_files(
 ) -> tuple[str, int]:
     """Parse, clean and commit the landed files the ledger does not hold.
 
-    Returns the batch id and the number of files committed under it.
+    Returns the batch id and the number of files committed under it.  Without new
+    files nothing is written.
     """
     state = state_dir.rstrip("/")
     batch_id = uuid.uuid4().hex
     fresh = new_files(spark, landed, state).select("file_name", "dataset", "content")
     fresh = fresh.persist()
     try:
+        if fresh.isEmpty():
+            log.info("incremental run: no new files")
+            return batch_id, 0
         for dataset in DATASET_COLUMNS:
             rows, bad = parse_landed(fresh, dataset, output_columns(spark, fresh, dataset))
             raw_path = f"{state}/raw/{dataset}/{BATCH}={batch_id}"
@@ -164,6 +169,11 @@ def update_warehouse(
     return path, rows
 
 
+def _published_dir(version_path: str) -> str:
+    state, version = version_path.rsplit("/warehouse/", 1)
+    return f"{state}/published/{version}"
+
+
 def incremental_run(
     spark: SparkSession,
     landed: DataFrame,
@@ -177,16 +187,24 @@ def incremental_run(
     ``landed`` is the landing table as far as it has arrived (``file_name``,
     ``dataset``, ``content``).  ``warehouse`` is a Parquet table, which gets
     a copy of the new version, or the name of a catalog table, which is
-    switched to the new version without copying.  Returns the stage counts
-    and the report.
+    switched to the new version without copying.  A run that finds no new files, after one
+    that completed for the same outputs, writes nothing.  Returns the stage counts and the report.
     """
     ingest_new_files(spark, landed, state_dir)
     version_path, rows = update_warehouse(spark, state_dir, policy)
-    result = PipelineResult(stage_rows=rows)
+    result = PipelineResult(stage_rows=rows, report_path=report_path)
+    target = warehouse.path if isinstance(warehouse, ParquetTable) else warehouse
+    done, outputs = _published_dir(version_path), f"{target} {report_path}"
+    if isinstance(warehouse, ParquetTable):
+        result.warehouse = warehouse
+    if path_exists(spark, done) and not spark.read.parquet(done).where(F.col("outputs") == outputs).isEmpty():
+        table = read_warehouse(spark, warehouse) if isinstance(warehouse, ParquetTable) else spark.table(warehouse)
+        rows["loaded"] = table.count()
+        result.report = state_report(table)
+        return result
     if isinstance(warehouse, ParquetTable):
         replace_parquet(spark, spark.read.parquet(version_path), warehouse.path, "warehouse")
         table = spark.read.parquet(warehouse.path)
-        result.warehouse = warehouse
     else:
         switch_table(spark, warehouse, version_path)
         table = spark.table(warehouse)
@@ -194,5 +212,5 @@ def incremental_run(
     for stage, n in rows.items():
         log.info("stage %s: %d rows", stage, n)
     result.report = publish_state_report(table, report_path)
-    result.report_path = report_path
+    spark.createDataFrame([(outputs,)], "outputs string").write.mode("append").parquet(done)
     return result

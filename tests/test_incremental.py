@@ -89,7 +89,14 @@ def test_stop_before_update_and_catalog_target(spark, scratch):
 def test_run_without_new_files_writes_no_version(spark, scratch):
     landing = spark.createDataFrame(FILES, SCHEMA)
     state, table = os.path.join(scratch, "state"), ParquetTable(os.path.join(scratch, "wh"))
+    files = lambda: sorted((p, f, os.stat(os.path.join(p, f)).st_mtime_ns) for p, _, fs in os.walk(scratch) for f in fs)
     first = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"))
+    report, before = first.report.collect(), files()
     second = incremental_run(spark, landing, state, table, os.path.join(scratch, "r"))
     assert os.listdir(os.path.join(state, "versions")) == ["version=1"]
     assert first.stage_rows == second.stage_rows
+    assert second.report.collect() == report and files() == before
+    # Another place for the outputs still gets them.
+    other = ParquetTable(os.path.join(scratch, "other"))
+    assert incremental_run(spark, landing, state, other, os.path.join(scratch, "r")).report.collect() == report
+    assert rows(spark.read.parquet(other.path)) == rows(spark.read.parquet(table.path))
