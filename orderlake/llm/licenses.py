@@ -104,13 +104,19 @@ for _version, _scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "
         _term = _term if _version == "4.0" else _term.replace("NoDerivatives", "NoDerivs")
         NOTICES += [(f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}."),
                     (f"CC-{_code}-{_version}",
-                     f"This work is licensed under a Creative Commons {_term} {_version} {_scope} License.")]
+                     f"This work is licensed under a Creative Commons {_term} {_version} {_scope} License."),
+                    (f"CC-{_code}-{_version}", f"Creative Commons {_term} {_version} {_scope} Public License")]
+NOTICES += [(f"EPL-{_version}", f"Eclipse Public License - v {_version}") for _version in ("1.0", "2.0")]
+NOTICES += [(_license, f"SPDX-License-Identifier: {_license}") for _license in dict.fromkeys(name for name, _ in NOTICES)]
 
 
-def _template(text: str) -> tuple[list[str], int]:
-    """The distinct word pairs of a notice, and how many there are with repeats."""
+def _template(license: str, text: str) -> tuple[list[str], list[str], int]:
+    """The distinct word pairs of a notice, those that name its version, and how many there are with repeats."""
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])}), len(words) - 1
+    pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    version = re.search(r"-(\d+)\.(\d+)$", license)
+    named = version and re.compile(rf".* [a-z]*{version[1]}|{version[1]} {version[2]}")
+    return pairs, [p for p in pairs if named and named.fullmatch(p)], len(words) - 1
 
 
 def _pairs(text: Column) -> Column:
@@ -132,19 +138,21 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     ``licenses`` lists the identifiers of all notices that a part of the text
     matches (sorted, comma-joined, empty when none), ``n_licenses`` counts them, and
     ``best_license`` / ``best_dice`` name the closest match (ties: the first
-    identifier).  Where the same words resemble notices of several licences, the
+    identifier).  A notice of one version only matches words that name this
+    version.  Where the same words resemble notices of several licences, the
     one that shares most of them counts.  NULL and empty texts have no notices.
     Every row is kept; same-named columns are replaced.
     """
-    known = [(name, *_template(text)) for name, text in dict.fromkeys(notices)]
-    known = [(name, pairs, length) for name, pairs, length in known if pairs]
+    known = [(name, *_template(name, text)) for name, text in dict.fromkeys(notices)]
+    known = [template for template in known if template[1]]
     ratio = min_dice / (2 - min_dice)  # of a template's pairs that any match shares
-    least = min((len(pairs) for _, pairs, _ in known), default=1) * ratio
-    vocabulary = sorted({pair for _, pairs, _ in known for pair in pairs})
+    least = min((len(pairs) for _, pairs, _, _ in known), default=1) * ratio
+    vocabulary = sorted({pair for _, pairs, _, _ in known for pair in pairs})
     templates = F.array(*[
         F.struct(F.lit(name).alias("license"), F.split(F.lit(",".join(pairs)), ",").alias("pairs"),
+                 F.filter(F.split(F.lit(",".join(version)), ","), lambda p: p != "").alias("version"),
                  F.lit(length).alias("length"))
-        for name, pairs, length in known])
+        for name, pairs, version, length in known])
 
     def near(pairs):
         """Templates of which the whole text holds enough pairs."""
@@ -159,7 +167,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                           lambda i: i.isNotNull())
         parts = F.concat(F.transform(starts, lambda i: F.slice(pairs, i, t["length"])), blocks)
         return F.array_min(F.transform(parts, lambda part: let(F.array_intersect(t["pairs"], part), lambda shared: F.struct(
-            (-2.0 * F.size(shared) / (F.size(F.array_distinct(part)) + F.size(t["pairs"]))).alias("dice"),
+            F.when(F.size(F.array_except(t["version"], shared)) == 0,
+                   -2.0 * F.size(shared) / (F.size(F.array_distinct(part)) + F.size(t["pairs"]))).otherwise(0.0).alias("dice"),
             t["license"].alias("license"), shared.alias("shared")))))
 
     def outdone(m, o):

@@ -50,6 +50,12 @@ def test_notices_within_other_text_and_close_relatives(spark):
         ("Text that is licensed under the GNU General Public License, version 2, as a whole.", "GPL-2.0"),
         ("Pictures: licensed under CC BY-NC-SA 3.0, code: released under the MIT license.", "CC-BY-NC-SA-3.0,MIT"),
         ("Released under the moon, the license of the public was general.", ""),
+        ("This program is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This project is licensed under the Apache License.", ""),
+        ("# SPDX-License-Identifier: MIT\nimport os", "MIT"), ("// SPDX-License-Identifier: CC-BY-SA-4.0", "CC-BY-SA-4.0"),
+        ("Creative Commons Attribution 4.0 International Public License\n\nBy exercising the Licensed Rights (defined"
+         " below), You accept and agree to be bound by the terms and conditions", "CC-BY-4.0"),
+        ("Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS AGREEMENT", "EPL-2.0"),
     ]
     df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     got = {r["doc_id"]: r["licenses"] for r in scan_licenses(df).collect()}
