@@ -9,6 +9,7 @@ stored result read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from orderlake.operators.cleaning import (
     timestamp_audit,
 )
 from orderlake.operators.enrich import duplicate_customer_ids, enrich_orders, orphan_orders
+from orderlake.operators.places import complete_places
 from orderlake.operators.status_history import order_status_history
 from orderlake.operators.upsert import MERGED_COLUMNS, merge_extracts, upsert_order_extracts
 from orderlake.plans import report as rpt
@@ -28,6 +30,9 @@ from orderlake.plans.cohorts import customer_cohorts
 from orderlake.plans.ingest import ingest_dataset, landed_records, quarantine_all
 from orderlake.plans.join_balance import join_balance
 from orderlake.plans.landing_history import state_report_history
+from orderlake.plans.lateness import late_delivery_risk
+from orderlake.plans.open_orders import daily_open_orders
+from orderlake.plans.person_history import order_history_features
 from orderlake.plans.pipeline import build_warehouse, orders_etl_run
 from orderlake.plans.tables import read_table
 from orderlake.session import new_run_dir
@@ -80,6 +85,11 @@ def quarantined_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, bad, "clean_orders", "bad_timestamps")
 
 
+def customers_with_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer records whose missing city or state is taken from others with their postal code."""
+    return complete_places(_customers(spark, tables_dir))
+
+
 # Joining ----------------------------------------------------------------
 
 
@@ -305,3 +315,18 @@ def delivery_delay_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_orders_per_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned orders per purchase month and status."""
     return rpt.monthly_orders_by_status(_orders(spark, tables_dir))
+
+
+def open_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders waiting for hand-over and orders with the carrier, for every day."""
+    return daily_open_orders(_orders(spark, tables_dir))
+
+
+def order_pasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each order's person had ordered and received by then."""
+    return order_history_features(_warehouse_table(spark, tables_dir, "order_history_features"))
+
+
+def late_order_risks(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """The risk of a late arrival for orders handed over since ``cutoff``, learned from earlier ones."""
+    return late_delivery_risk(spark, _orders(spark, tables_dir), cutoff, new_run_dir(spark, "late_delivery_risk"))

@@ -242,3 +242,53 @@ SELECT cohort_month, date_diff('month', cohort_month, month) AS months_after,
        count(*) AS active_customers, any_value(cohort_size) AS cohort_size
 FROM bought JOIN firsts USING (person) JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, date_diff('month', cohort_month, month)"""
+
+_ORDER_TIMES = """
+min(order_purchase_timestamp) AS purchased, min(order_delivered_carrier_date) AS handed_over,
+min(order_delivered_customer_date) AS delivered, min(order_estimated_delivery_date) AS promised"""
+
+DAILY_OPEN_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT order_id, {_ORDER_TIMES},
+         bool_or(trim(order_status, ' ') IN ('created', 'approved', 'invoiced', 'processing')) AS waits,
+         bool_or(trim(order_status, ' ') = 'shipped') AS travels
+  FROM ({_clean_orders_cte()}) WHERE order_id IS NOT NULL GROUP BY order_id),
+days AS (
+  SELECT unnest(generate_series(min(purchased)::DATE::TIMESTAMP, max(purchased)::DATE::TIMESTAMP, INTERVAL 1 DAY))::DATE AS order_date
+  FROM o)
+SELECT order_date,
+       count(*) FILTER (purchased::DATE <= order_date
+                        AND (handed_over::DATE > order_date OR (handed_over IS NULL AND waits))) AS waiting_orders,
+       count(*) FILTER (handed_over::DATE <= order_date
+                        AND (delivered::DATE > order_date OR (delivered IS NULL AND travels))) AS orders_under_way
+FROM days CROSS JOIN o GROUP BY order_date"""
+
+ORDER_HISTORY_FEATURES_SQL = f"""
+WITH {_ENRICHED_CTE},
+placed AS (
+  SELECT customer_unique_id, order_id, {_ORDER_TIMES} FROM merged
+  WHERE customer_unique_id IS NOT NULL AND order_id IS NOT NULL
+  GROUP BY 1, 2 HAVING min(order_purchase_timestamp) IS NOT NULL)
+SELECT o.customer_unique_id, o.order_id, o.purchased AS purchased_at, count(e.order_id) AS earlier_orders,
+       date_diff('day', max(e.purchased)::DATE, o.purchased::DATE)::INT AS days_since_previous,
+       count(*) FILTER (e.delivered < o.purchased) AS known_deliveries,
+       count(*) FILTER (e.delivered < o.purchased AND e.delivered::DATE > e.promised::DATE) AS known_late_deliveries
+FROM placed o LEFT JOIN placed e ON e.customer_unique_id = o.customer_unique_id AND e.purchased < o.purchased
+GROUP BY o.customer_unique_id, o.order_id, o.purchased"""
+
+CUSTOMERS_WITH_PLACES_SQL = f"""
+WITH c AS (
+  SELECT * REPLACE (nullif(trim(customer_city, ' '), '') AS customer_city,
+                    nullif(trim(customer_state, ' '), '') AS customer_state)
+  FROM ({_clean_customers_cte()})),
+coded AS (SELECT * FROM c WHERE regexp_full_match(customer_zip_code_prefix, '[0-9]{{5}}')),
+cities AS (
+  SELECT customer_zip_code_prefix AS zip, customer_city AS city FROM coded WHERE customer_city IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, customer_city) = 1),
+states AS (
+  SELECT customer_zip_code_prefix AS zip, customer_state AS state FROM coded WHERE customer_state IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, customer_state) = 1)
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, coalesce(customer_city, city) AS customer_city,
+       coalesce(customer_state, state) AS customer_state,
+       customer_city IS NULL AND city IS NOT NULL AS city_filled, customer_state IS NULL AND state IS NOT NULL AS state_filled
+FROM c LEFT JOIN cities ON cities.zip = customer_zip_code_prefix LEFT JOIN states ON states.zip = customer_zip_code_prefix"""

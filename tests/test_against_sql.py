@@ -32,6 +32,9 @@ CASES = [
     (q.monthly_orders_per_status, s.MONTHLY_ORDERS_BY_STATUS_SQL),
     (q.order_statuses_over_time, s.ORDER_STATUS_HISTORY_SQL),
     (q.purchases_by_cohort, s.CUSTOMER_COHORTS_SQL),
+    (q.open_orders_by_day, s.DAILY_OPEN_ORDERS_SQL),
+    (q.order_pasts, s.ORDER_HISTORY_FEATURES_SQL),
+    (q.customers_with_places, s.CUSTOMERS_WITH_PLACES_SQL),
 ]
 
 
