@@ -6,8 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import CUSTOMER_COLUMNS, ORDER_COLUMNS
@@ -18,6 +17,7 @@ from orderlake.sources.files import replace_parquet
 log = logging.getLogger("orderlake")
 
 DATASET_COLUMNS = {"customers": CUSTOMER_COLUMNS, "orders": ORDER_COLUMNS}
+FILE_GROUPS = 65_536
 
 
 def landed_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -86,16 +86,18 @@ def ingest_dataset(
     """Parse a dataset's landed files into Parquet, replacing ``table_path``.
 
     Records with too many fields go to ``quarantine_path`` instead.  The row
-    count is logged.
+    count is logged.  Nothing is cached: while the rows are written, each task notes which
+    of :data:`FILE_GROUPS` groups of files hold such records, and only those files are
+    read again for the quarantine.
     """
     columns = output_columns(spark, files, dataset, extra_columns)
-    records = csv_records(landed_files(files, dataset)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, bad = bind_by_header(records, columns), malformed_records(records)
-        n = replace_parquet(spark, rows, table_path, label=f"ingest {dataset}")
-        q = replace_parquet(spark, bad, quarantine_path, label=f"quarantine {dataset}")
-    finally:
-        records.unpersist()
+    landed, malformed = landed_files(files, dataset), Observation()
+    group = F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS))
+    records = csv_records(landed).observe(
+        malformed, F.collect_set(F.when(F.size("fields") > F.size("header"), group)).alias("groups"))
+    n = replace_parquet(spark, bind_by_header(records, columns), table_path, label=f"ingest {dataset}")
+    concerned = landed.where(group.isin(malformed.get["groups"]))
+    q = replace_parquet(spark, malformed_records(csv_records(concerned)), quarantine_path, label=f"quarantine {dataset}")
     if q:
         log.warning("ingest %s: %d records with too many fields quarantined", dataset, q)
     log.info("ingest %s: %d rows", dataset, n)

@@ -46,14 +46,14 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_parquet(df: DataFrame, path: str, label: str | None = None) -> int:
+def write_parquet(df: DataFrame, path: str, label: str | None = None, *partition_by: str) -> int:
     """Write ``df`` as Parquet, replacing ``path``; return and log the row count.
 
     The count is collected with an ``Observation`` during the write itself,
     so no second pass over the data is needed.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     rows = int(obs.get["rows"])
     log.info("%s: wrote %d rows to %s", label or "parquet", rows, path)
     return rows

@@ -83,7 +83,7 @@ def test_stop_before_update_and_catalog_target(spark, scratch):
     full_rows = spark.read.parquet(full_wh.path)
     assert sorted(spark.table(table).columns) == sorted(full_rows.columns)
     assert rows(spark.table(table).select(*full_rows.columns)) == rows(full_rows)
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
 
 
 def test_run_without_new_files_writes_no_version(spark, scratch):
@@ -100,3 +100,21 @@ def test_run_without_new_files_writes_no_version(spark, scratch):
     other = ParquetTable(os.path.join(scratch, "other"))
     assert incremental_run(spark, landing, state, other, os.path.join(scratch, "r")).report.collect() == report
     assert rows(spark.read.parquet(other.path)) == rows(spark.read.parquet(table.path))
+
+
+def test_small_arrival_writes_only_the_batches_it_concerns(spark, scratch):
+    days = range(1, 6)
+    # Made-up daily files: each day's order and, for day 2 only, a customer that lands on day 5.
+    files = [(f"o{d}", "orders", f"{O_HEAD}\no{d},c{d},created,2022-01-0{d},\n", T(2024, 1, d)) for d in days]
+    files += [(f"c{d}", "customers", f"{C_HEAD}\nc{d},u{d},1,x,sp\n", T(2024, 1, 5 if d == 2 else d)) for d in days]
+    landing, state = spark.createDataFrame(files, SCHEMA), os.path.join(scratch, "state")
+    written = []
+    for d in days:
+        result = incremental_run(spark, landing.where(landing.written_at <= T(2024, 1, d)), state, "daily_wh",
+                                 os.path.join(scratch, "r"))
+        version = os.path.join(state, "merged", "since=1", f"version={d}")
+        written.append(sum(f.startswith("batch=") for f in os.listdir(version)))
+    assert written == [1, 1, 1, 1, 2]
+    assert [tuple(r) for r in result.report.collect()] == [("SP", 5)]
+    assert spark.table("daily_wh").where("customer_id = 'c2' AND customer_unique_id = 'u2'").count() == 1
+    spark.sql("DROP VIEW daily_wh")
