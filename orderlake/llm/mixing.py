@@ -15,11 +15,11 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SMALL_PLAN = 100_000  # rows of about 50 bytes; a longer plan is joined by a shuffle
+SMALL_PLAN = 500_000  # rows of about 50 bytes; a longer plan is joined by a shuffle
 
 
 def word_count(text: Column) -> Column:
@@ -69,9 +69,8 @@ def split_among_shards(blocks: list[int], shards: int, seed: int = 0) -> list[tu
     return out
 
 
-def _plan_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    df = spark.createDataFrame(rows, schema)
-    return F.broadcast(df) if len(rows) <= SMALL_PLAN else df
+def _if_small(plan: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(plan) if rows <= SMALL_PLAN else plan
 
 
 def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None = None,
@@ -110,9 +109,9 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None =
 
     def dealt(plan: list[tuple], columns: str) -> DataFrame:
         """Rows with their source's plan and their block, a hash of the id."""
-        by_source = _plan_rows(spark, [(n, *p) for n, p in zip(names, plan)], f"__source string, {columns}")
+        by_source = spark.createDataFrame([(n, *p) for n, p in zip(names, plan)], f"__source string, {columns}")
         block = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.col("__blocks")).cast("int")
-        return sized.join(by_source, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__block", block)
+        return sized.join(_if_small(by_source, len(names)), F.col("source").eqNullSafe(F.col("__source"))).withColumn("__block", block)
 
     # The last, partial pass takes a source's first blocks, up to the one that
     # brings its words nearest to what is left of the target.
@@ -128,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None =
     drawn = [f * b + p for f, b, p in zip(passes, blocks, part)]
 
     shards = max(1, min(max(min_shards, round(sum(goal) / shard_words)), sum(drawn)))
-    stretches = _plan_rows(spark, split_among_shards(drawn, shards, seed),
-                           "__from_source int, shard int, __from int, __to int")
+    stretches = spark.createDataFrame(
+        split_among_shards(drawn, shards, seed), "__from_source int, shard int, __from int, __to int")
     draws = stretches.select("__from_source", "shard", F.explode(
         F.sequence(F.col("__from"), F.col("__to") - 1)).alias("__drawn"))
     copies = F.col("__passes") + (F.col("__block") < F.col("__part")).cast("int")
@@ -140,7 +139,7 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], list[float]] | None =
               "__s int, __blocks int, source_size long, target double, __passes int, __part int")
         .withColumn("__pass", F.explode_outer(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
         .withColumn("__draw", draw)
-        .join(draws, (F.col("__s") == F.col("__from_source")) & (F.col("__draw") == F.col("__drawn")), "left")
+        .join(_if_small(draws, sum(drawn)), (F.col("__s") == F.col("__from_source")) & (F.col("__draw") == F.col("__drawn")), "left")
         .withColumns({"taken": F.col("__pass").isNotNull(),
                       "place": F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("__pass"))})
         .drop("__source", "__s", "__blocks", "__passes", "__part", "__block", "__pass", "__draw",

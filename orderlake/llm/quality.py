@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.storage import let
+from orderlake.llm.storage import let, stored
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WINDOW = 8  # words in a window that counts as repeated
@@ -108,9 +108,12 @@ def with_host_verdicts(scored: DataFrame, host: str = "source", max_rate: float
     ``kept`` is false for a document that fails by itself or whose host's
     shrunk failure rate exceeds ``max_rate``.  A document without a host is
     judged by itself alone.  Every input row gives one output row.
+
+    The rates are stored first.  Spark then knows their size and broadcasts them where they are
+    small, so that documents need no shuffle.
     """
-    hosts = host_failure_rates(scored, host).select(
-        F.col("host").alias("__host"), F.col("host_failure_rate").alias("__rate"))
+    hosts = stored(host_failure_rates(scored, host).select(
+        F.col("host").alias("__host"), F.col("host_failure_rate").alias("__rate")), "quality")
     joined = scored.join(hosts, F.col(host) == F.col("__host"), "left")
     return joined.withColumns({
         "host_failure_rate": F.col("__rate"),

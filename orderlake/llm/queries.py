@@ -81,11 +81,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix weighted 1, 2, 3, ... by source takes of every document."""
+    """Words that a mix weighted 1, 2, 3, ... by source takes of every document, and the shards that get it."""
     docs = _documents(spark, tables_dir, "doc_id", "source", "text")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
-    return mix_sources(sized, one_two_three).groupBy("doc_id", "size", "source_size", "target").agg(
-        F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken"))
+    # The number keeps rows apart that repeat an id.
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                               F.monotonically_increasing_id().alias("row")), "mixing")
+    return mix_sources(sized, one_two_three).groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken"),
+        F.sort_array(F.collect_list("shard")).alias("shards")).drop("row")
 
 
 def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
