@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from orderlake.llm.collocations import phrase_collocations
+import numpy as np
+
+from orderlake.llm.collocations import _packed, _unpacked, phrase_collocations
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, n long"
 
@@ -68,5 +70,14 @@ def test_counts_beyond_64_bit_products_stay_exact(spark):
     assert (best["phrase"], best["a"], best["score"]) == ("again and", 2_100_000, 1_000_000)
 
 
+def test_hashes_are_packed_by_their_first_bits():
+    hashes = np.random.default_rng(3).integers(0, 2**64, 50_000, dtype=np.uint64)
+    packs = _packed(np.concatenate([hashes, np.repeat(hashes[:5], 20)]), 10)
+    assert packs.num_rows <= 4096  # rows to shuffle, however many hashes
+    found, n = np.unique(_unpacked(packs.column("hashes").to_pylist()), return_counts=True)
+    assert set(found) == set(hashes & np.uint64(2**48 - 1))
+    assert sorted(n)[-6:] == [1, 10, 10, 10, 10, 10]
+
+
 def test_empty_table(spark):
     assert phrase_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
