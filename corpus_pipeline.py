@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, tables_dir)``; its result is written and read
 again as the next one's documents.  ``run`` applies them to the documents table.
+
+Python workers outlive a stage and keep the memory of their largest batch.
+Stages therefore set the session to small batches and never need two workers
+for one task.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from orderlake.llm.quality import with_host_verdicts, with_text_rules
 from orderlake.llm.queries import one_two_three, piece_model
 from orderlake.llm.simhash import near_duplicate_groups
 from orderlake.llm.storage import stored
+from orderlake.session import use_small_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,6 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     once.  Rows that repeat an id and its text are reduced to one; rows without an
     id cannot be named as a group's representative and stay.
     """
+    use_small_batches(spark)
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle=3, max_bits=2)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
@@ -43,6 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    use_small_batches(spark)
     return redact_documents(docs)
 
 
@@ -54,7 +61,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' SentencePiece ids instead of their texts, and whether they decode to these."""
-    back = with_decoded_text(with_piece_ids(docs, piece_model()), piece_model(), "__decoded")
+    use_small_batches(spark)
+    encoded = stored(with_piece_ids(docs, piece_model()), "encoding")
+    back = with_decoded_text(encoded, piece_model(), "__decoded")
     # The encoding marks spaces with U+2581, so that character comes back as a space.
     same = F.col("__decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
     return back.withColumn("round_trip", same).drop("text", "__decoded")

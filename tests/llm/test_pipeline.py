@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
@@ -33,3 +34,20 @@ def test_stages(spark):
     assert counts[2] == counts[1] and text["personal data"][7].endswith(" <email>")
     assert "ids" in docs.columns and "text" not in docs.columns and counts[4] == counts[3] > 0
     assert all(r["round_trip"] for r in docs.collect())
+
+
+def test_encoding_gives_python_small_batches(spark, monkeypatch):
+    """A worker never holds more than a few megabytes of rows, however long the texts are."""
+    def sized(docs, model_file):
+        def measure(batches):
+            for batch in batches:
+                sizes = pa.array([[batch.nbytes]] * len(batch), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, sizes], [*batch.schema.names, "ids"])
+
+        return docs.mapInArrow(measure, "doc_id long, text string, ids array<long>")
+
+    monkeypatch.setattr(corpus_pipeline, "with_piece_ids", sized)
+    monkeypatch.setattr(corpus_pipeline, "with_decoded_text", lambda df, model_file, column: df.withColumn(column, df.text))
+    docs = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text")
+    rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert len(rows) == 400 and max(r["ids"][0] for r in rows) < 8_000_000
