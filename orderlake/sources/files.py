@@ -46,14 +46,16 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_parquet(df: DataFrame, path: str, label: str | None = None, *partition_by: str) -> int:
+def write_parquet(df: DataFrame, path: str, label: str | None = None, *partition_by: str,
+                  compression: str | None = None) -> int:
     """Write ``df`` as Parquet, replacing ``path``; return and log the row count.
 
-    The count is collected with an ``Observation`` during the write itself,
+    ``compression`` names a codec other than the session's.  The count is collected with an ``Observation`` during the write itself,
     so no second pass over the data is needed.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*partition_by)
+    writer.parquet(path, compression=compression)
     rows = int(obs.get["rows"])
     log.info("%s: wrote %d rows to %s", label or "parquet", rows, path)
     return rows
@@ -96,7 +98,7 @@ def open_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_parquet(
-    spark: SparkSession, df: DataFrame, path: str, label: str | None = None
+    spark: SparkSession, df: DataFrame, path: str, label: str | None = None, compression: str | None = None
 ) -> int:
     """Replace the table at ``path`` with ``df`` only once ``df`` is complete.
 
@@ -111,7 +113,7 @@ def replace_parquet(
     path = path.rstrip("/")
     own = staging = f"{path}.__staging-{uuid.uuid4().hex}"
     try:
-        rows = write_parquet(df, staging, label=f"{label or 'parquet'} (staged)")
+        rows = write_parquet(df, staging, label=f"{label or 'parquet'} (staged)", compression=compression)
         finish_replacement(spark, path)
         move_folder(spark, staging, path + READY)
         own = path + READY

@@ -180,7 +180,8 @@ def start_upsert_stream(
     """Merge arriving extracts into the stored cleaned orders, newest winning.
 
     The table at ``table_path`` must exist.  Each micro-batch is cleaned, merged
-    with it by order id and the table is replaced.  Because the merge keeps the
+    with it by order id and the table is replaced, compressed with zstd since every
+    batch writes all of it and ids take most of its room.  Because the merge keeps the
     greatest (extracted_at, source_file), late, repeated or replayed rows never
     overwrite newer ones.
     """
@@ -188,6 +189,6 @@ def start_upsert_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = merge_extracts(open_parquet(spark, table_path), clean_orders(batch))
-        replace_parquet(spark, merged, table_path, "orders")
+        replace_parquet(spark, merged, table_path, "orders", compression="zstd")
 
     return _start(updates.writeStream.foreachBatch(write_batch), checkpoint, available_now)

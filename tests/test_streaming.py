@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from orderlake.operators.cleaning import clean_customers, clean_orders
 from orderlake.operators.enrich import enrich_orders
 from orderlake.operators.upsert import MERGED_COLUMNS, upsert_order_extracts
@@ -136,6 +138,9 @@ def test_upsert_stream_keeps_newest_despite_late_and_repeated_rows(spark, scratc
     updates = clean_orders(spark.createDataFrame([r for b in batches for r in b], cols))
     assert rows(got) == rows(upsert_order_extracts(orders, updates))
     assert {r.order_id: r.order_status for r in got.collect()}["o1"] == "delivered"
+    # Every batch writes the whole table, so it is stored compactly.
+    parts = [os.path.join(table, f) for f in os.listdir(table) if f.endswith(".parquet")]
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in parts} == {"ZSTD"}
 
 
 def test_ingest_stream_handles_each_file_once(spark, scratch):
